@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.functions.columns import CORE_FIELDS
 from quotelake.operators.aggregate import GOLD_COLUMNS, daily_price_stats
@@ -81,23 +82,33 @@ def refresh_layer(source: DataFrame, transform, root: str, mode: str = REPLACE_D
                   name: str = "layer") -> LayerWrite:
     """Run ``transform`` over ``source`` and write the result under ``root``.
 
-    The rows read are counted during the write (no extra pass over the input).
+    The rows read and the days written are observed during the write itself,
+    so neither costs another pass; only the distinct days (bounded by the
+    calendar) reach the driver.
     """
-    counted, obs = observe_rows(source, f"{name}_read")
+    counted, read_obs = observe_rows(source, f"{name}_read")
     out = transform(counted)
+    days_obs = Observation(f"{name}_days")
+    out = out.observe(days_obs, F.collect_set(DAY).alias("days"))
     write_layer(out, root, mode)
-    rows = obs.get.get("rows", 0)
-    days = [] if rows == 0 else [r[0] for r in scan_layer(
-        source.sparkSession, root, out.schema).select(DAY).distinct().collect()]
+    rows = read_obs.get.get("rows", 0)
+    days = days_obs.get.get("days") or []
     return LayerWrite(root, rows, sorted(d for d in days if d is not None))
 
 
 def publish_layer(spark: SparkSession, table: str, root: str, columns,
-                  database_root: str | None = None) -> list[str]:
-    """Define the external table over ``root`` and register the days it holds."""
+                  database_root: str | None = None, days: list[str] | None = None) -> list[str]:
+    """Define the external table over ``root`` and register its days.
+
+    ``days`` are the days just written; without them the store is read to
+    find its days.
+    """
     catalog.publish_table(spark, table, root, columns, database_root)
-    files = spark.read.parquet(root)
-    return catalog.register_partitions(spark, table, catalog.layer_partitions(files, root))
+    if days is None:
+        partitions = catalog.layer_partitions(spark.read.parquet(root), root)
+    else:
+        partitions = [(d, f"{root.rstrip('/')}/{DAY}={d}") for d in days]
+    return catalog.register_partitions(spark, table, partitions)
 
 
 def run_bronze_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -112,9 +123,9 @@ def run_silver_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Normalize bronze into silver, publish ``silver.coins``, return the files."""
     run = new_run_dir(spark, "silver")
     bronze = read_table(spark, base_dir, "bronze_quotes")
-    refresh_layer(bronze, to_silver, f"{run}/silver", name="silver")
+    written = refresh_layer(bronze, to_silver, f"{run}/silver", name="silver")
     publish_layer(spark, catalog.SILVER_TABLE, f"{run}/silver", catalog.SILVER_COLUMNS,
-                  database_root=f"{run}/catalog")
+                  database_root=f"{run}/catalog", days=written.days)
     return ordered(scan_layer(spark, f"{run}/silver"), SILVER_COLUMNS)
 
 
@@ -122,9 +133,9 @@ def run_gold_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Compute gold from the silver files and publish ``gold.coin_aggregates``."""
     run = new_run_dir(spark, "gold")
     silver = read_table(spark, base_dir, "silver_quotes")
-    refresh_layer(silver, to_gold, f"{run}/gold", name="gold")
+    written = refresh_layer(silver, to_gold, f"{run}/gold", name="gold")
     publish_layer(spark, catalog.GOLD_TABLE, f"{run}/gold", catalog.GOLD_COLUMNS,
-                  database_root=f"{run}/catalog")
+                  database_root=f"{run}/catalog", days=written.days)
     return ordered(scan_layer(spark, f"{run}/gold"), GOLD_COLUMNS)
 
 

@@ -47,16 +47,18 @@ def with_string_day(schema: T.StructType) -> T.StructType:
 
 
 def scan_layer(spark: SparkSession, root: str, schema: T.StructType | None = None,
-               days: Iterable[str] | None = None) -> DataFrame:
+               days: Iterable[str] | None = None, merge_schema: bool = False) -> DataFrame:
     """Read a day-partitioned layer store with its whole history.
 
     The day comes back from the directory names as a STRING, never as a
     number, because the read schema types it.  ``days`` becomes a filter on
     the partition column, so Spark lists and reads only those directories.
+    ``merge_schema`` reconciles files written with different column sets.
     """
+    reader = spark.read.option("mergeSchema", str(merge_schema).lower())
     if schema is None:
-        schema = spark.read.parquet(root).schema
-    df = spark.read.schema(with_string_day(schema)).parquet(root)
+        schema = reader.parquet(root).schema
+    df = reader.schema(with_string_day(schema)).parquet(root)
     if days is not None:
         df = df.where(F.col(DAY).isin(sorted(set(days))))
     return df
