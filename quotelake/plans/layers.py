@@ -22,7 +22,7 @@ from quotelake.operators.clean import (
     stamp_time,
 )
 from quotelake.plans import catalog
-from quotelake.plans.storage import REPLACE_DAYS, observe_rows, write_layer
+from quotelake.plans.storage import REPLACE_DAYS, observe_rows, observed, write_layer
 from quotelake.session import new_run_dir
 from quotelake.sources.tables import DAY, read_table, scan_layer
 
@@ -91,8 +91,8 @@ def refresh_layer(source: DataFrame, transform, root: str, mode: str = REPLACE_D
     days_obs = Observation(f"{name}_days")
     out = out.observe(days_obs, F.collect_set(DAY).alias("days"))
     write_layer(out, root, mode)
-    rows = read_obs.get.get("rows", 0)
-    days = days_obs.get.get("days") or []
+    rows = observed(read_obs, "rows", 0)
+    days = observed(days_obs, "days", None) or []
     return LayerWrite(root, rows, sorted(d for d in days if d is not None))
 
 

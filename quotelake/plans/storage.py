@@ -19,6 +19,15 @@ def observe_rows(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
+def observed(obs: Observation, key: str, default):
+    """A metric of an observation, or ``default`` when the action saw no rows
+    (Spark then reports no metrics at all)."""
+    try:
+        return obs.get.get(key, default)
+    except Exception:
+        return default
+
+
 def write_layer(df: DataFrame, root: str, mode: str = REPLACE_DAYS,
                 rebalance: bool = True) -> None:
     """Write ``df`` under ``root`` partitioned by day.
