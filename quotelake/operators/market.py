@@ -21,8 +21,9 @@ from quotelake.operators.quotes import (
 )
 from quotelake.sources.tables import DAY, read_table
 
-# Order of a fetch within a coin: earlier fetch first, then lower seq.
-FETCH_ORDER = F.struct(F.col("fetched_at"), F.col("seq"))
+def fetch_order():
+    """Order of a fetch within a coin: earlier fetch first, then lower seq."""
+    return F.struct(F.col("fetched_at"), F.col("seq"))
 
 
 def latest_quote_per_coin(staging: DataFrame) -> DataFrame:
@@ -71,10 +72,10 @@ def weekly_ohlc(staging: DataFrame) -> DataFrame:
     quotes = quotes.withColumn("week_start", F.to_date(F.date_trunc("week", _utc_instant("fetched_at"))))
     quotes = one_per_quote(quotes, ["id", "week_start"], ["fetched_at", "current_price"])
     return quotes.groupBy("id", "week_start").agg(
-        F.min_by("current_price", FETCH_ORDER).alias("open"),
+        F.min_by("current_price", fetch_order()).alias("open"),
         F.max("current_price").alias("high"),
         F.min("current_price").alias("low"),
-        F.max_by("current_price", FETCH_ORDER).alias("close"),
+        F.max_by("current_price", fetch_order()).alias("close"),
         F.count(F.lit(1)).alias("quotes"),
     )
 
@@ -167,8 +168,8 @@ def intraday_price_stats(staging: DataFrame) -> DataFrame:
         F.avg("current_price").alias("avg_price_usd"),
         F.min("current_price").alias("min_price_usd"),
         F.max("current_price").alias("max_price_usd"),
-        F.min_by("current_price", FETCH_ORDER).alias("open_price"),
-        F.max_by("current_price", FETCH_ORDER).alias("close_price"),
+        F.min_by("current_price", fetch_order()).alias("open_price"),
+        F.max_by("current_price", fetch_order()).alias("close_price"),
     )
 
 
