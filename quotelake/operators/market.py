@@ -107,9 +107,15 @@ def coin_first_last_seen(staging: DataFrame) -> DataFrame:
     """First and last landing day, distinct days and distinct quotes per coin."""
     quotes = with_coin_id(valid_quotes(staging)).select("id", DAY, "seq")
     per_day = quotes.distinct().groupBy("id", DAY).agg(F.count(F.lit(1)).alias("q"))
-    return per_day.groupBy("id").agg(
-        F.min(DAY).alias("first_day"), F.max(DAY).alias("last_day"),
+    # Day keys aggregate as integers (fixed-width, hash aggregation), then
+    # print back as eight-digit keys.
+    n = F.col(DAY).try_cast("int")
+    out = per_day.groupBy("id").agg(
+        F.min(n).alias("first_n"), F.max(n).alias("last_n"),
         F.count(F.lit(1)).alias("days"), F.sum("q").alias("quotes"))
+    return out.select("id", F.lpad(F.col("first_n").cast("string"), 8, "0").alias("first_day"),
+                      F.lpad(F.col("last_n").cast("string"), 8, "0").alias("last_day"),
+                      "days", "quotes")
 
 
 def missing_days_per_coin(staging: DataFrame) -> DataFrame:

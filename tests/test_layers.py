@@ -69,3 +69,18 @@ def _landed_sql():
 def test_backfill_equals_one_shot(spark, small_dir):
     assert_same_rows(flow.run_backfill_by_day(spark, small_dir), duck(small_dir),
                      market_sql.DAILY_PRICE_SUMMARY_SQL, ignore=["last_updated"])
+
+
+def test_incremental_run_equals_full_run(spark, small_dir, tmp_path):
+    """Build the lake from the staging history, then land the responses and
+    rebuild only the days they touched: gold equals one full run."""
+    responses, history = flow.read_tables(spark, small_dir, "api_responses", "staging_quotes")
+    lake = flow.Lake(str(tmp_path / "lake"))
+    flow.refine(spark, lake, None, history)
+    flow.refine(spark, lake, responses, history, days="landed")
+    con = duck(small_dir)
+    con.execute(f"CREATE TEMP VIEW landed AS {_landed_sql()}")
+    reference = market_sql.DAILY_PRICE_SUMMARY_SQL.replace(
+        "FROM staging_quotes", "FROM (SELECT * FROM staging_quotes UNION ALL BY NAME SELECT * FROM landed)")
+    gold = flow.scan_store(spark, lake.gold).select(*layers.GOLD_COLUMNS)
+    assert_same_rows(gold, con, reference, ignore=["last_updated"])
