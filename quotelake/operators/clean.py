@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.columns import CORE_FIELDS, all_present, coin_id, label, rounded
+from quotelake.functions.columns import CORE_FIELDS, all_present, coin_id, day_key, label, rounded
 
 DAY = "anomesdia"
 # Newest first: the latest fetch wins, and within one fetch the later record.
@@ -62,6 +62,28 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str] = ("id", DAY),
     return latest_per_key(df, keys, order_by)
 
 
+def normalize_keys(df: DataFrame, columns: Sequence[str] = ("id", "symbol")) -> DataFrame:
+    """Trim U+0020 at both ends and lower-case key columns, in place."""
+    return df.withColumns({c: coin_id(c) for c in columns})
+
+
+def trim_labels(df: DataFrame, columns: Sequence[str] = ("name",)) -> DataFrame:
+    """Trim U+0020 at both ends of label columns, keeping their case."""
+    return df.withColumns({c: label(c) for c in columns})
+
+
+def round_prices(df: DataFrame, columns: Sequence[str] = ("current_price",), scale: int = 4) -> DataFrame:
+    """Round price columns to ``scale`` decimals, halves away from zero."""
+    return df.withColumns({c: rounded(c, scale) for c in columns})
+
+
+def with_day_key(df: DataFrame, ts: str | Column, column: str = DAY) -> DataFrame:
+    """Add the UTC ``YYYYMMDD`` day of ``ts`` (a column or a fixed instant)."""
+    if not isinstance(ts, Column) and not (isinstance(ts, str) and ts in df.columns):
+        ts = F.lit(ts).cast("timestamp")
+    return df.withColumn(column, day_key(ts))
+
+
 def normalize_quotes(df: DataFrame, scale: int = 4,
                      key_columns: Sequence[str] = ("id", "symbol"),
                      label_columns: Sequence[str] = ("name",),
