@@ -74,7 +74,7 @@ def register_partitions(spark: SparkSession, table: str,
     Returns the days registered.
     """
     if isinstance(partitions, DataFrame):
-        pairs = [(r[0], r[1]) for r in
+        pairs = [(str(r[0]), r[1]) for r in
                  partitions.select(DAY, "location").distinct().orderBy(DAY).collect()]
     else:
         pairs = sorted(set(partitions))
@@ -88,7 +88,8 @@ def register_partitions(spark: SparkSession, table: str,
 
 
 def layer_partitions(df: DataFrame, root: str) -> DataFrame:
-    """``(anomesdia, location)`` of every day present in a written layer."""
+    """``(anomesdia, location)`` of every day present in a written layer
+    (``df`` read with the day typed STRING, as ``scan_layer`` does)."""
     return (df.select(DAY).where(F.col(DAY).isNotNull()).distinct()
               .withColumn("location", F.concat(F.lit(root.rstrip("/") + f"/{DAY}="), F.col(DAY))))
 

@@ -105,7 +105,7 @@ def publish_layer(spark: SparkSession, table: str, root: str, columns,
     """
     catalog.publish_table(spark, table, root, columns, database_root)
     if days is None:
-        partitions = catalog.layer_partitions(spark.read.parquet(root), root)
+        partitions = catalog.layer_partitions(scan_layer(spark, root), root)
     else:
         partitions = [(d, f"{root.rstrip('/')}/{DAY}={d}") for d in days]
     return catalog.register_partitions(spark, table, partitions)

@@ -10,7 +10,7 @@ from quotelake.plans import catalog
 from quotelake.plans.storage import write_layer
 from quotelake.session import new_run_dir
 from quotelake.sources.listing import with_day
-from quotelake.sources.tables import DAY, read_table
+from quotelake.sources.tables import DAY, read_table, scan_layer
 
 # Published table of each store prefix, with its declared columns.
 PUBLISHED = {
@@ -67,7 +67,7 @@ def publish_store(spark: SparkSession, files: DataFrame, root: str, table: str,
     over all its days and return the published table."""
     write_layer(files, root)
     catalog.publish_table(spark, table, root, columns, database_root)
-    catalog.register_partitions(spark, table, catalog.layer_partitions(spark.read.parquet(root), root))
+    catalog.register_partitions(spark, table, catalog.layer_partitions(scan_layer(spark, root), root))
     return catalog.read_published(spark, table)
 
 
