@@ -1,4 +1,4 @@
-"""Repairs of layer history left by the original append-only runs.
+"""Repairs of layer history left by legacy append-only runs.
 
 Each repair is a deterministic reduction, so applying it twice changes
 nothing, and each job rewrites only the days it repaired.

@@ -35,7 +35,7 @@ def write_layer(df: DataFrame, root: str, mode: str = REPLACE_DAYS,
     ``replace_days`` overwrites exactly the days present in ``df`` (dynamic
     partition overwrite) and leaves every other day alone, so a rerun of the
     same input leaves the layer as it was.  ``append`` adds files next to the
-    existing ones, the original behaviour in which every run duplicates the
+    existing ones: the legacy behaviour, in which every run duplicates the
     days it touches.  ``rebalance`` lets adaptive execution size the write
     tasks per day, which keeps file counts down and splits a hot day.
     """
