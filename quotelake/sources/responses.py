@@ -35,12 +35,26 @@ KINDS = ["integer", "number", "string", "object", "array", "null", "missing"]
 OK_STATUS = 200
 
 
+def spread(responses: DataFrame) -> DataFrame:
+    """Spread responses over at least as many partitions as the cluster has
+    cores, so the JSON parse (the costly part) runs in parallel even when the
+    input is a single file."""
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() >= cores:
+        return responses
+    return responses.repartition(cores, "response_id")
+
+
 def decode(responses: DataFrame) -> DataFrame:
     """Add ``_json`` (the parsed body, NULL when it is not valid JSON) and
     ``_records`` (the top-level array, NULL when the body is not one).
 
-    Only status-200 bodies are parsed; error pages are never touched.
+    Only status-200 bodies are parsed; error pages are never touched.  Input
+    that is already decoded passes through unchanged.
     """
+    if "_records" in responses.columns:
+        return responses
+    responses = spread(responses)
     ok = F.col("status") == OK_STATUS
     parsed = F.when(ok, F.try_parse_json("body"))
     return (responses.withColumn("_json", parsed)
