@@ -57,8 +57,13 @@ def scan_layer(spark: SparkSession, root: str, schema: T.StructType | None = Non
     """
     reader = spark.read.option("mergeSchema", str(merge_schema).lower())
     if schema is None:
-        schema = reader.parquet(root).schema
-    df = reader.schema(with_string_day(schema)).parquet(root)
+        df = reader.parquet(root)
+        if DAY in df.columns and not isinstance(df.schema[DAY].dataType, T.StringType):
+            # The session inferred the day as a number: read again with it
+            # typed STRING so that every key keeps all of its digits.
+            df = reader.schema(with_string_day(df.schema)).parquet(root)
+    else:
+        df = reader.schema(with_string_day(schema)).parquet(root)
     if days is not None:
         df = df.where(F.col(DAY).isin(sorted(set(days))))
     return df
