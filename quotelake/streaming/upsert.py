@@ -28,20 +28,30 @@ def replace_by_key(spark: SparkSession, batch: DataFrame, root: str, keys: Seque
     The batch carries the full current value of each key (a streaming
     aggregate in update mode), so the newest batch simply wins.
     """
-    days = batch_days(batch)
-    if not days:
-        return
-    current = scan_store(spark, root, batch.schema, days)
-    merged = batch
-    if current is not None:
-        kept = current.join(batch.select(*keys), list(keys), "left_anti")
-        merged = batch.unionByName(kept.select(*batch.columns))
-    write_layer(merged.checkpoint(), root)
+    # Every action on a micro-batch would run its (stateful) plan again, so
+    # the batch is computed once and kept for the steps below.
+    batch = batch.persist()
+    try:
+        days = batch_days(batch)
+        if not days:
+            return
+        current = scan_store(spark, root, batch.schema, days)
+        merged = batch
+        if current is not None:
+            kept = current.join(batch.select(*keys), list(keys), "left_anti")
+            merged = batch.unionByName(kept.select(*batch.columns))
+        write_layer(merged.checkpoint(), root)
+    finally:
+        batch.unpersist()
 
 
 def upsert_bronze_batch(spark: SparkSession, batch: DataFrame, root: str) -> None:
     """Fold a micro-batch of staging rows into the bronze store (newest wins)."""
-    if scan_store(spark, root) is None:
-        write_layer(to_bronze(batch).drop("sparkline"), root)
-    else:
-        merge_into_bronze(spark, batch, root)
+    batch = batch.persist()
+    try:
+        if scan_store(spark, root) is None:
+            write_layer(to_bronze(batch).drop("sparkline"), root)
+        else:
+            merge_into_bronze(spark, batch, root)
+    finally:
+        batch.unpersist()
