@@ -38,7 +38,9 @@ OK_STATUS = 200
 def spread(responses: DataFrame) -> DataFrame:
     """Spread responses over at least as many partitions as the cluster has
     cores, so the JSON parse (the costly part) runs in parallel even when the
-    input is a single file."""
+    input is a single file.  Streams keep their own partitioning."""
+    if responses.isStreaming:
+        return responses
     cores = responses.sparkSession.sparkContext.defaultParallelism
     if responses.rdd.getNumPartitions() >= cores:
         return responses
