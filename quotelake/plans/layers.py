@@ -7,6 +7,7 @@ partitioned by day (replacing the days they write) and publish it.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -27,6 +28,7 @@ from quotelake.session import new_run_dir
 from quotelake.sources.tables import DAY, read_table, scan_layer
 
 BRONZE_KEYS = ("id", DAY)
+log = logging.getLogger("quotelake")
 
 # Column order of the layer files as the jobs return them.
 BRONZE_COLUMNS = ["seq", "fetched_at", DAY, "id", "symbol", "name", "current_price",
@@ -92,8 +94,9 @@ def refresh_layer(source: DataFrame, transform, root: str, mode: str = REPLACE_D
     out = out.observe(days_obs, F.collect_set(DAY).alias("days"))
     write_layer(out, root, mode)
     rows = observed(read_obs, "rows", 0)
-    days = observed(days_obs, "days", None) or []
-    return LayerWrite(root, rows, sorted(d for d in days if d is not None))
+    days = sorted(d for d in (observed(days_obs, "days", None) or []) if d is not None)
+    log.info("%s: read %d rows, wrote %d days under %s", name, rows, len(days), root)
+    return LayerWrite(root, rows, days)
 
 
 def publish_layer(spark: SparkSession, table: str, root: str, columns,
