@@ -70,3 +70,16 @@ def test_run_without_accepted_responses_fails(spark, tmp_path):
     lake = flow.Lake(str(tmp_path / "lake"))
     with pytest.raises(flow.NoAcceptedResponses):
         flow.ingest(spark, lake, made_up_responses(spark).where("status <> 200"))
+
+
+def test_later_runs_land_above_the_recorded_high_water_mark(spark, tmp_path):
+    lake = flow.Lake(str(tmp_path / "lake"))
+    resp = made_up_responses(spark)
+    flow.refine(spark, lake, resp.where("response_id = 1"))
+    assert flow.recorded_seq_high(spark, lake) is not None
+    flow.refine(spark, lake, resp.where("response_id = 2"))
+    staged = spark.read.parquet(lake.staging)
+    first = staged.where("response_id = 1").agg({"seq": "max"}).first()[0]
+    second = staged.where("response_id = 2").agg({"seq": "min"}).first()[0]
+    assert second > first
+    assert flow.recorded_seq_high(spark, lake) == staged.agg({"seq": "max"}).first()[0]
