@@ -52,6 +52,6 @@ def upsert_bronze_batch(spark: SparkSession, batch: DataFrame, root: str) -> Non
         if scan_store(spark, root) is None:
             write_layer(to_bronze(batch).drop("sparkline"), root)
         else:
-            merge_into_bronze(spark, batch, root)
+            merge_into_bronze(spark, batch, root, incoming_days_only=True)
     finally:
         batch.unpersist()

@@ -84,3 +84,16 @@ def test_incremental_run_equals_full_run(spark, small_dir, tmp_path):
         "FROM staging_quotes", "FROM (SELECT * FROM staging_quotes UNION ALL BY NAME SELECT * FROM landed)")
     gold = flow.scan_store(spark, lake.gold).select(*layers.GOLD_COLUMNS)
     assert_same_rows(gold, con, reference, ignore=["last_updated"])
+
+
+def test_merge_of_incoming_days_only_touches_those_days(spark, small_dir, tmp_path):
+    staging, bronze = flow.read_tables(spark, small_dir, "staging_quotes", "bronze_quotes")
+    root = str(tmp_path / "bronze")
+    flow.write_layer(layers.to_bronze(staging).drop("sparkline"), root)
+    day = sorted(r[0] for r in staging.select("anomesdia").distinct().collect())[0]
+    before = flow.scan_layer(spark, root).where(f"anomesdia <> '{day}'").collect()
+    touched = flow.merge_into_bronze(spark, staging.where(f"anomesdia = '{day}'"), root,
+                                     incoming_days_only=True)
+    assert set(touched) <= {day}
+    after = flow.scan_layer(spark, root).where(f"anomesdia <> '{day}'").collect()
+    assert sorted(map(repr, before)) == sorted(map(repr, after))
