@@ -49,12 +49,12 @@ def test_day_filter_prunes_partitions(spark, small_dir, tmp_path):
     assert dict(df.dtypes)["anomesdia"] == "string"
 
 
-def test_layer_scan_for_days_lists_only_those_folders(spark, small_dir, tmp_path):
+def test_layer_scan_for_several_days_prunes_to_them(spark, small_dir, tmp_path):
     staging = read_table(spark, small_dir, "staging_quotes")
     root = str(tmp_path / "bronze")
     staging.write.partitionBy("anomesdia").parquet(root)
     days = sorted(r[0] for r in staging.select("anomesdia").distinct().collect())[:2]
     df = scan_layer(spark, root, days=days)
     assert {r[0] for r in df.select("anomesdia").distinct().collect()} == set(days)
-    files = df.inputFiles()
-    assert files and all(any(f"anomesdia={d}" in f for d in days) for f in files)
+    partition_filters = plan(df).split("PartitionFilters: ")[1].split("]")[0]
+    assert all(d in partition_filters for d in days)
