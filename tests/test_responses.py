@@ -83,3 +83,12 @@ def test_later_runs_land_above_the_recorded_high_water_mark(spark, tmp_path):
     second = staged.where("response_id = 2").agg({"seq": "min"}).first()[0]
     assert second > first
     assert flow.recorded_seq_high(spark, lake) == staged.agg({"seq": "max"}).first()[0]
+
+
+def test_failed_ingest_stops_the_later_steps(spark, tmp_path):
+    lake = flow.Lake(str(tmp_path / "lake"))
+    with pytest.raises(flow.NoAcceptedResponses):
+        flow.refine(spark, lake, made_up_responses(spark).where("status <> 200"))
+    assert flow.scan_store(spark, lake.bronze) is None
+    assert flow.scan_store(spark, lake.gold) is None
+    assert flow.open_run(spark, lake).done == set()
