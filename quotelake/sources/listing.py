@@ -71,8 +71,11 @@ def listing_from_store(spark: SparkSession, root: str, bucket: str) -> DataFrame
     """List a store with Spark (paths and sizes only) as a listing table."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .load(root).select("path", "length", "modificationTime"))
-    prefix = root.rstrip("/") + "/"
-    rel = F.regexp_replace("path", "^(file:)?" + prefix.split(":", 1)[-1].replace(".", r"\."), "")
+    # Keys are paths relative to the root: whatever follows the root's path
+    # (scheme and authority aside) in each file's URI.
+    root_path = root.rstrip("/").split(":", 1)[-1].lstrip("/") + "/"
+    start = F.locate(root_path, F.col("path")) + F.lit(len(root_path))
+    rel = F.col("path").substr(start, F.length("path"))
     return files.select(rel.alias("path"), F.lit(bucket).alias("bucket"),
                         F.col("length").alias("size_bytes"),
                         F.col("modificationTime").alias("modified_at"))
