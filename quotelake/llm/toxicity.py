@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -47,47 +48,51 @@ class ToxicityModel:
         return found
 
 
-def fit_toxicity(examples: DataFrame, per_class: int = 6000, n_words: int = 5000,
+def fit_toxicity(examples: DataFrame, per_class: int = 4000, n_words: int = 5000,
                  steps: int = 400, l2: float = 1e-5) -> ToxicityModel:
     """Fit a model to ``examples`` with columns ``id``, ``text`` and ``toxic`` (0 or 1).
 
-    The fit sees at most ``per_class`` examples of each label, chosen by a hash
-    of the id, weighted back to the true share of the labels.  Words are ranked
-    by how far their document share differs between the labels, and the
-    ``n_words`` strongest get weights.  Rows with a null label are left out, a
+    The fit sees about ``per_class`` examples of each label, those with the
+    lowest hash of the id, weighted back to the true share of the labels.  Words
+    are ranked by how far their document share differs between the labels, and
+    at most ``n_words`` get weights.  Rows with a null label are left out, a
     null text is empty; without toxic examples every score is near zero.
     """
-    examples = examples.where("toxic in (0, 1)").select("id", F.coalesce("text", F.lit("")).alias("text"), "toxic")
-    totals = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
+    marks = examples.where("toxic in (0, 1)").select("toxic", F.xxhash64("id").alias("draw"))
+    totals = {r["toxic"]: r["count"] for r in marks.groupBy("toxic").count().collect()}
     if not totals.get(1):
         return ToxicityModel({}, -20.0)
-    chosen = [examples.where(F.col("toxic") == y).orderBy(F.xxhash64("id"), "text").limit(per_class) for y in (0, 1)]
-    rows = [(r["text"], r["toxic"]) for part in chosen for r in part.collect()]
-    return noisy_or_fit(rows, totals, n_words, steps, l2)
+    drawn = F.lit(False)
+    for label in totals:
+        last = marks.where(F.col("toxic") == label).select("draw").orderBy("draw").limit(per_class).agg(F.max("draw")).first()
+        drawn = drawn | ((F.col("toxic") == label) & (F.xxhash64("id") <= last[0]))
+    rows = examples.where(drawn).select(F.coalesce("text", F.lit("")).alias("text"), "toxic")
+    return noisy_or_fit(rows.toLocalIterator(), totals, n_words, steps, l2)
 
 
-def noisy_or_fit(rows: list[tuple[str, int]], totals: dict[int, int], n_words: int, steps: int,
-                 l2: float, leak: float = 0.01,
-                 least_pull: float = 2.0) -> ToxicityModel:
+def noisy_or_fit(rows: Iterable[tuple[str, int]], totals: dict[int, int], n_words: int, steps: int,
+                 l2: float, leak: float = 0.01, least_pull: float = 2.0) -> ToxicityModel:
     """Fit word weights to (text, label) rows by gradient descent on the noisy-or
     likelihood; ``totals`` are the label counts the rows stand for.  ``leak`` is
     the chance that a document is labelled toxic for no sentence of its own, so
-    stray labels don't put weight on harmless words."""
+    stray labels don't put weight on harmless words; those whose share differs
+    by less than ``least_pull`` standard errors get none."""
     ids: dict[str, int] = {}
-    words, sentences, doc_of = array("i"), array("i"), array("i")
-    for d, (text, _) in enumerate(rows):
+    words, sentences, doc_of, labels = array("i"), array("i"), array("i"), array("d")
+    for d, (text, label) in enumerate(rows):
+        labels.append(label)
         for sentence in SENTENCE.findall(text):
             known = [ids.setdefault(w, len(ids)) for w in features(sentence)]
             words.extend(known)
             sentences.extend([len(doc_of)] * len(known))
             doc_of.append(d)
     words, sentences, doc_of = (np.array(x, np.int64) for x in (words, sentences, doc_of))
-    y = np.array([label for _, label in rows], float)
+    y = np.array(labels)
     n = np.array([max(1, len(y) - y.sum()), y.sum()])
 
     # Documents of either label that hold a word, and how far the two shares differ.
-    held = np.unique(words * len(rows) + doc_of[sentences])
-    seen = [np.bincount(held[y[held % len(rows)] == label] // len(rows), minlength=len(ids)) for label in (0, 1)]
+    held = np.unique(words * len(y) + doc_of[sentences])
+    seen = [np.bincount(held[y[held % len(y)] == label] // len(y), minlength=len(ids)) for label in (0, 1)]
     clean, toxic = seen[0] / n[0], seen[1] / n[1]
     pull = np.abs(toxic - clean) / np.sqrt((toxic + clean) * (1 / n[0] + 1 / n[1]))
     chosen = np.argsort(-pull, kind="stable")[:n_words]
@@ -99,7 +104,7 @@ def noisy_or_fit(rows: list[tuple[str, int]], totals: dict[int, int], n_words: i
     kept = place[words] >= 0
     active, of_sentence = np.unique(sentences[kept], return_inverse=True)
     of_word, of_doc = place[words[kept]], doc_of[active]
-    plain = np.bincount(doc_of, minlength=len(rows)) - np.bincount(of_doc, minlength=len(rows))
+    plain = np.bincount(doc_of, minlength=len(y)) - np.bincount(of_doc, minlength=len(y))
     weight = np.where(y == 1, totals[1] / n[1], totals.get(0, 0) / n[0])
     weight /= weight.sum()
     theta = np.zeros(len(chosen) + 1)
@@ -109,7 +114,7 @@ def noisy_or_fit(rows: list[tuple[str, int]], totals: dict[int, int], n_words: i
         w, b = theta[:-1], theta[-1]
         z = b + np.bincount(of_sentence, w[of_word], len(of_doc))
         # -log(1 - p) of a document is the sum of softplus(z) over its sentences
-        total = np.bincount(of_doc, np.logaddexp(0, z), len(rows)) + plain * np.logaddexp(0, b) + leak
+        total = np.bincount(of_doc, np.logaddexp(0, z), len(y)) + plain * np.logaddexp(0, b) + leak
         slope = weight * ((1 - y) - y / np.expm1(np.minimum(total, 50)))
         by_sentence = slope[of_doc] / (1 + np.exp(-z))
         grad = np.append(np.bincount(of_word, by_sentence[of_sentence], len(w)) + l2 * w,
