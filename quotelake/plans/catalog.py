@@ -45,9 +45,10 @@ def _same_definition(spark: SparkSession, name: str, root: str,
 
 def publish_table(spark: SparkSession, name: str, root: str,
                   columns: Sequence[tuple[str, str]],
-                  database_root: str | None = None) -> None:
+                  database_root: str | None = None) -> bool:
     """Create the database if absent and define ``name`` as an external
     Parquet table over ``root``, partitioned by the day key (STRING).
+    Returns whether the table was created, and so has no days yet.
 
     An existing definition that differs is replaced: the table is confirmed
     external, dropped (which keeps its files) and created again.  Days are
@@ -58,11 +59,12 @@ def publish_table(spark: SparkSession, name: str, root: str,
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{location}")
     if spark.catalog.tableExists(name):
         if _same_definition(spark, name, root, columns):
-            return
+            return False
         spark.sql(f"DROP TABLE {name}")
     cols = ", ".join(f"{c} {t}" for c, t in columns)
     spark.sql(f"CREATE TABLE {name} ({cols}, {DAY} STRING) USING parquet "
               f"PARTITIONED BY ({DAY}) LOCATION {_quote(root)}")
+    return True
 
 
 def register_partitions(spark: SparkSession, table: str,

@@ -103,11 +103,11 @@ def publish_layer(spark: SparkSession, table: str, root: str, columns,
                   database_root: str | None = None, days: list[str] | None = None) -> list[str]:
     """Define the external table over ``root`` and register its days.
 
-    ``days`` are the days just written; without them the store is read to
-    find its days.
+    ``days`` are the days just written.  Without them, or when the table is new
+    to this catalog, the store is read and all its days are registered.
     """
-    catalog.publish_table(spark, table, root, columns, database_root)
-    if days is None:
+    created = catalog.publish_table(spark, table, root, columns, database_root)
+    if days is None or created:
         partitions = catalog.layer_partitions(scan_layer(spark, root), root)
     else:
         partitions = [(d, f"{root.rstrip('/')}/{DAY}={d}") for d in days]

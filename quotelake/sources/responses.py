@@ -48,19 +48,25 @@ def spread(responses: DataFrame) -> DataFrame:
 
 
 def decode(responses: DataFrame) -> DataFrame:
-    """Add ``_json`` (the parsed body, NULL when it is not valid JSON) and
-    ``_records`` (the top-level array, NULL when the body is not one).
+    """Add ``_json`` (the parsed body in an array, NULL when it is not valid JSON)
+    and ``_records`` (the top-level array, NULL when the body is not one).
 
     Only status-200 bodies are parsed; error pages are never touched.  Input
-    that is already decoded passes through unchanged.
+    that is already decoded passes through unchanged.  Spark's parser stops at
+    the end of the first value, so text after it shows only inside brackets:
+    a body is valid if it parses both as an element and as a field, which no
+    text that closes either of them early does.  A repeated key is valid JSON;
+    its last value counts.
     """
     if "_records" in responses.columns:
         return responses
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     responses = spread(responses)
-    ok = F.col("status") == OK_STATUS
-    parsed = F.when(ok, F.try_parse_json("body"))
+    element = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"b":'), "body", F.lit("}")))
+    parsed = F.when((F.col("status") == OK_STATUS) & field.isNotNull(), element)
     return (responses.withColumn("_json", parsed)
-                     .withColumn("_records", F.try_variant_get("_json", "$", "array<variant>")))
+                     .withColumn("_records", F.try_variant_get("_json", "$[0]", "array<variant>")))
 
 
 def _outcome(d: DataFrame) -> tuple[Column, Column, Column]:

@@ -14,20 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotelake.functions.columns import coin_id
+from quotelake.functions.columns import coin_id, day_key
 from quotelake.operators.aggregate import GOLD_KEYS
 from quotelake.plans.flow import INGEST_COLUMNS, MERGED_BRONZE_COLUMNS
 from quotelake.session import new_run_dir
 from quotelake.sources.responses import rejected_responses, staging_rows
 from quotelake.sources.tables import DAY, STAGING_SCHEMA, scan_layer
-from quotelake.streaming.upsert import replace_by_key, upsert_bronze_batch
-
-# Landed rows of streamed responses get seq = response_id * 2^16 + pos:
-# unique while a response holds fewer than 65536 records, and rising with
-# response id, then position.
-SEQ_SHIFT = 1 << 16
-# How late (by fetch time) a quote may arrive and still count in its hour.
-HOURLY_LATENESS = "7 days"
+from quotelake.streaming.upsert import replace_by_key, upsert_bronze_batch, upsert_hourly_batch
+
+# Landed rows of streamed responses get seq = response_id * 2^32 + pos: no body
+# holds 2^32 records, so it is unique, rising with response id, then position.
+SEQ_SHIFT = 1 << 32
 HOURLY_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("window_start", T.TimestampType()),
@@ -75,27 +72,36 @@ def bronze_upsert_stream(staging: DataFrame, bronze_root: str, checkpoint: str):
             .trigger(availableNow=True).start())
 
 
-def hourly_price_windows(staging: DataFrame, lateness: str = HOURLY_LATENESS) -> DataFrame:
-    """Streaming hourly statistics per normalized coin, by fetch time.
+def hourly_quotes(staging: DataFrame) -> DataFrame:
+    """Valid quotes of normalized coins, with their fetch day."""
+    return (staging.where(F.col("id").isNotNull() & F.col("name").isNotNull()
+                          & F.col("symbol").isNotNull() & F.col("current_price").isNotNull()
+                          & ~F.isnan("current_price"))
+            .select(coin_id("id").alias("id"), "seq", "fetched_at", "current_price", day_key("fetched_at").alias(DAY)))
 
-    Quotes are deduplicated by seq within the lateness bound, which also
-    bounds the state the query keeps.
-    """
-    quotes = (staging.where(F.col("id").isNotNull() & F.col("name").isNotNull()
-                            & F.col("symbol").isNotNull() & F.col("current_price").isNotNull()
-                            & ~F.isnan("current_price"))
-              .select(coin_id("id").alias("id"), "seq", "fetched_at", "current_price")
-              .withWatermark("fetched_at", lateness)
-              .dropDuplicatesWithinWatermark(["seq"]))
-    hourly = quotes.groupBy("id", F.window("fetched_at", "1 hour")).agg(
+
+def hourly_prices(quotes: DataFrame) -> DataFrame:
+    """Hourly statistics per coin, by fetch time."""
+    hourly = quotes.groupBy("id", DAY, F.window("fetched_at", "1 hour")).agg(
         F.count(F.lit(1)).alias("quotes"),
         F.avg("current_price").alias("avg_price"),
         F.min("current_price").alias("min_price"),
         F.max("current_price").alias("max_price"))
     return hourly.select("id", F.col("window.start").alias("window_start"), "quotes",
-                         "avg_price", "min_price", "max_price",
-                         F.date_format(F.to_utc_timestamp("window.start", F.current_timezone()),
-                                       "yyyyMMdd").alias(DAY))
+                         "avg_price", "min_price", "max_price", DAY)
+
+
+def hourly_price_stream(staging: DataFrame, quotes_root: str, hourly_root: str, checkpoint: str):
+    """Keep hourly price statistics current from streamed staging rows.
+
+    Quotes are stored by fetch day and the days a batch touches are summarized
+    again, so a quote counts in its hour however late it arrives.
+    """
+    spark = staging.sparkSession
+    return (hourly_quotes(staging).writeStream
+            .foreachBatch(lambda batch, _: upsert_hourly_batch(spark, batch, quotes_root, hourly_root, hourly_prices))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
 
 
 def gold_statistics(silver: DataFrame) -> DataFrame:
@@ -139,9 +145,8 @@ def run_stream_bronze_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_stream_hourly_price_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-hourly")
-    hourly = hourly_price_windows(table_stream(spark, base_dir, "staging_quotes"))
-    _drain(upsert_stream(hourly, f"{run}/hourly", ["id", "window_start"],
-                         f"{run}/_checkpoints/hourly"))
+    _drain(hourly_price_stream(table_stream(spark, base_dir, "staging_quotes"), f"{run}/quotes",
+                               f"{run}/hourly", f"{run}/_checkpoints/hourly"))
     return scan_layer(spark, f"{run}/hourly", HOURLY_SCHEMA).drop(DAY)
 
 

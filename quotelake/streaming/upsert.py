@@ -7,13 +7,13 @@ batch twice gives the same store, so a batch replayed after a restart (the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.plans.flow import merge_into_bronze, scan_store
 from quotelake.plans.layers import to_bronze
-from quotelake.plans.storage import write_layer
+from quotelake.plans.storage import APPEND, write_layer
 from quotelake.sources.tables import DAY
 
 
@@ -50,8 +50,29 @@ def upsert_bronze_batch(spark: SparkSession, batch: DataFrame, root: str) -> Non
     batch = batch.persist()
     try:
         if scan_store(spark, root) is None:
-            write_layer(to_bronze(batch).drop("sparkline"), root)
+            write_layer(to_bronze(batch), root)
         else:
             merge_into_bronze(spark, batch, root, incoming_days_only=True)
     finally:
         batch.unpersist()
+
+
+def upsert_hourly_batch(spark: SparkSession, batch: DataFrame, quotes_root: str, hourly_root: str,
+                        summarize: Callable[[DataFrame], DataFrame]) -> None:
+    """Add the new quotes of a micro-batch to a store by fetch day, then
+    ``summarize`` the days they touch again, however long ago those are.
+
+    ``seq`` identifies a quote: copies within the batch, and those already in
+    the store, are left out.
+    """
+    batch = batch.dropDuplicates([DAY, "seq"]).persist()
+    try:
+        days = batch_days(batch)
+        if not days:
+            return
+        stored = scan_store(spark, quotes_root, batch.schema, days)
+        new = batch if stored is None else batch.join(stored.select(DAY, "seq"), [DAY, "seq"], "left_anti")
+        write_layer(new.select(*batch.columns), quotes_root, mode=APPEND)
+        write_layer(summarize(scan_store(spark, quotes_root, batch.schema, days)), hourly_root)
+    finally:
+        batch.unpersist()
