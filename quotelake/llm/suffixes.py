@@ -155,8 +155,9 @@ def repeats(documents: DataFrame, length: int = 100, hot: int = HOT) -> DataFram
 
     every = saved(documents.select("row", "text").mapInPandas(cut, "row long, gram long, start int, width int"), "stretches")
     again = every.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
-    wanted = (every.join(dealt(again), "gram").groupBy("row")
-              .agg(F.collect_list(F.struct("gram", "start", "width", "n")).alias("wanted")))
+    # Each step is saved, so Spark can let go of one step's shuffles during the next.
+    wanted = saved(every.join(dealt(again), "gram").groupBy("row")
+                   .agg(F.collect_set(F.struct("gram", "start", "width", "n")).alias("wanted")), "recurring")
     data = F.encode("text", "UTF-8")
     slices = saved(documents.join(wanted, "row").select("row", "doc_id", data.alias("bytes"), F.explode("wanted").alias("w"))
                    .select("row", "doc_id", "w.gram", "w.start", "w.n", F.substring(
@@ -190,7 +191,8 @@ def without_repeats(documents: DataFrame, length: int = 100, hot: int = HOT) ->
     as one document.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
-    parts = repeats(texts, length, hot).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("parts"))
+    parts = saved(repeats(texts, length, hot).groupBy("row")
+                  .agg(F.collect_set(F.struct("start", "end")).alias("parts")), "repeats")
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
