@@ -1,8 +1,8 @@
 """Streaming jobs over a landing folder of Parquet files.
 
 All of them run with a checkpoint in the shared folder, so a restarted
-query resumes where it stopped: file sinks commit each micro-batch exactly
-once, and the ``foreachBatch`` upserts are idempotent per batch.
+query resumes where it stopped: every ``foreachBatch`` step is idempotent
+per batch.
 ``trigger(availableNow=True)`` drains what has arrived and stops, which is
 how a scheduled job (or a test) runs them; a long-running deployment uses a
 processing-time trigger instead.
@@ -16,15 +16,11 @@ from pyspark.sql import types as T
 
 from quotelake.functions.columns import coin_id, day_key
 from quotelake.operators.aggregate import GOLD_KEYS
-from quotelake.plans.flow import INGEST_COLUMNS, MERGED_BRONZE_COLUMNS
+from quotelake.plans.flow import MERGED_BRONZE_COLUMNS, Lake, ingest, landed_rows, new_lake, recorded_seq_high
 from quotelake.session import new_run_dir
-from quotelake.sources.responses import rejected_responses, staging_rows
-from quotelake.sources.tables import DAY, STAGING_SCHEMA, scan_layer
+from quotelake.sources.tables import DAY, scan_layer
 from quotelake.streaming.upsert import replace_by_key, upsert_bronze_batch, upsert_hourly_batch
 
-# Landed rows of streamed responses get seq = response_id * 2^32 + pos: no body
-# holds 2^32 records, so it is unique, rising with response id, then position.
-SEQ_SHIFT = 1 << 32
 HOURLY_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("window_start", T.TimestampType()),
@@ -48,19 +44,20 @@ def _drain(query) -> None:
         raise query.exception()
 
 
-def ingest_stream(responses: DataFrame, staging_root: str, rejected_root: str,
-                  checkpoint_root: str):
-    """Land streamed responses: accepted records to staging (partitioned by
-    day), rejected responses to a side store.  Returns the two queries."""
-    rows = (staging_rows(responses)
-            .withColumn("seq", F.col("response_id") * SEQ_SHIFT + F.col("pos")))
-    landed = (rows.writeStream.format("parquet").partitionBy(DAY)
-              .option("checkpointLocation", f"{checkpoint_root}/staging")
-              .trigger(availableNow=True).start(staging_root))
-    rejected = (rejected_responses(responses).writeStream.format("parquet")
-                .option("checkpointLocation", f"{checkpoint_root}/rejected")
-                .trigger(availableNow=True).start(rejected_root))
-    return landed, rejected
+def ingest_stream(responses: DataFrame, lake: Lake, checkpoint: str):
+    """Land streamed responses in the lake's staging store, as the weekly run
+    does: both see each other's rows, share one order of seq values, and skip
+    responses that have landed, so a batch replayed after a restart adds none."""
+    spark = responses.sparkSession
+
+    def land(batch: DataFrame, number: int) -> None:
+        ingest(spark, lake, batch, run_id=f"stream-{number}", require_accepted=False,
+               seq_floor=recorded_seq_high(spark, lake))
+
+    return (responses.writeStream
+            .foreachBatch(land)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
 
 
 def bronze_upsert_stream(staging: DataFrame, bronze_root: str, checkpoint: str):
@@ -125,15 +122,9 @@ def upsert_stream(rows: DataFrame, root: str, keys, checkpoint: str):
 # Jobs over the tables in a folder.
 
 def run_stream_ingest_responses(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "stream-ingest")
-    landed, rejected = ingest_stream(table_stream(spark, base_dir, "api_responses"),
-                                     f"{run}/raw", f"{run}/_rejected", f"{run}/_checkpoints")
-    _drain(landed)
-    _drain(rejected)
-    schema = T.StructType(list(STAGING_SCHEMA.fields) + [
-        T.StructField("response_id", T.LongType()), T.StructField("pos", T.IntegerType()),
-        T.StructField("page", T.IntegerType())])
-    return spark.read.schema(schema).parquet(f"{run}/raw").select(*INGEST_COLUMNS)
+    lake = new_lake(spark, "stream-ingest")
+    _drain(ingest_stream(table_stream(spark, base_dir, "api_responses"), lake, f"{lake.root}/_checkpoints"))
+    return landed_rows(spark, lake)
 
 
 def run_stream_bronze_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
