@@ -99,18 +99,27 @@ def test_merge_of_incoming_days_only_touches_those_days(spark, small_dir, tmp_pa
     assert sorted(map(repr, before)) == sorted(map(repr, after))
 
 
-def test_backfill_resumes_without_rewriting_finished_days(spark, small_dir, tmp_path):
+def test_backfill_resumes_without_rewriting_finished_days(spark, small_dir, tmp_path, monkeypatch):
     staging = flow.read_tables(spark, small_dir, "staging_quotes")[0]
     days = sorted(r[0] for r in staging.select("anomesdia").distinct().collect())[:5]
     staging = staging.where(staging.anomesdia.isin(days))
     lake = flow.Lake(str(tmp_path / "lake"))
-    # A stop after three days: the first run only saw those days.
-    flow.backfill(spark, lake, staging.where(staging.anomesdia.isin(days[:3])))
+    write = flow.write_day
+
+    def stop_after_three_days(df, root, day):
+        if day == days[3]:
+            raise KeyboardInterrupt
+        write(df, root, day)
+
+    monkeypatch.setattr(flow, "write_day", stop_after_three_days)
+    with pytest.raises(KeyboardInterrupt):
+        flow.backfill(spark, lake, staging)
+    monkeypatch.setattr(flow, "write_day", write)
     done_files = set(flow.scan_layer(spark, lake.gold).inputFiles())
     flow.backfill(spark, lake, staging)
     gold = flow.scan_layer(spark, lake.gold)
     assert done_files <= set(gold.inputFiles())
-    assert flow.finished_days(spark, lake.gold) == set(days)
+    assert {r[0] for r in gold.select("anomesdia").distinct().collect()} == set(days)
     one_shot = layers.to_gold(layers.to_silver(layers.to_bronze(staging)))
     cols = ["id", "name", "symbol", "anomesdia", "records_count"]
     assert sorted(gold.select(*cols).collect()) == sorted(one_shot.select(*cols).collect())
