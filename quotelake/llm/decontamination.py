@@ -4,7 +4,7 @@ An item with room for ``k`` edits is cut into ``k + 1`` pieces: ``k`` edits
 can't touch all of them, so some piece is found unchanged wherever the item
 occurs.  One automaton finds the pieces of all items in a single pass over a
 text; Myers' bit-parallel algorithm then measures the edit distance around
-each hit.
+each hit.  Upper and lower case count as equal.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from quotelake.llm.common import read
 
 #: Characters of benchmark text searched for in one pass over the documents.
 BLOCK_CHARS = 4_000_000
+#: Cased characters and the one character each is compared as, so that positions stay.
+FOLDED = {i: folded for i, c in enumerate(map(chr, range(1 << 17)))
+          if (folded := (c.upper() if len(c.upper()) == 1 else c).lower()[0]) != c}
 
 
 def nearest(pattern: str, text: str) -> tuple[int, int]:
@@ -50,7 +53,7 @@ class Items:
     """Benchmark items ready to be searched for."""
 
     def __init__(self, items: list[tuple[int, str]], error_share: float) -> None:
-        self.items = [(i, text, int(len(text) * error_share)) for i, text in items]
+        self.items = [(i, text.translate(FOLDED), int(len(text) * error_share)) for i, text in items]
         pieces = defaultdict(list)
         for k, (_, text, edits) in enumerate(self.items):
             cuts = [len(text) * j // (edits + 1) for j in range(edits + 2)]
@@ -63,7 +66,7 @@ class Items:
 
     def find(self, text: str) -> list[dict]:
         """The closest occurrence of every item within its number of edits."""
-        starts = defaultdict(set)
+        text, starts = text.translate(FOLDED), defaultdict(set)
         for last, at in self.automaton.iter(text):
             for k, offset, size in at:
                 starts[k].add(last + 1 - size - offset)
@@ -115,8 +118,8 @@ def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, error_share: float = 0.05) -> DataFrame:
-    """Documents that hold a benchmark item with edits in at most ``error_share``
-    of its characters.
+    """Documents that hold a benchmark item, in any case, with edits in at most
+    ``error_share`` of its characters.
 
     Returns ``doc_id``, ``item_id``, edit ``distance``, ``start`` and ``end``, one
     row per document row and item: its closest occurrence, the first of equals.
