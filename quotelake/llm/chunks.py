@@ -1,9 +1,9 @@
-"""Repeated passages found by content-defined chunking.
+"""Repeated passages found by content-defined anchors.
 
-A gear hash rolls over the bytes of a text and ends a chunk wherever it falls
-below a threshold.  Boundaries depend on the last 32 bytes only, so an
-insertion shifts no boundary beyond them and a passage is cut alike in every
-document.  Chunks with equal digests are repeats; runs of them are passages.
+A gear hash rolls over the bytes of a text.  Wherever it is the least of 64 in
+a row, the last 64 bytes are an anchor.  So every stretch of 127 bytes holds
+one, periodic text too, and a passage has the same anchors in every document.
+Anchors with equal digests are repeats; runs of them are passages.
 """
 
 from __future__ import annotations
@@ -20,8 +20,10 @@ from quotelake.llm.common import dealt, read, saved
 
 #: One random 32-bit number per byte value.
 GEAR = np.random.default_rng(32).integers(0, 1 << 32, 256, dtype=np.uint32)
-#: Least size of a chunk and mean distance from there to its end, in bytes.
-LEAST, SPACING = 16, 24
+#: Size of an anchor, and least distance of equal ones in text of a short period, in bytes.
+SIZE, LEAST = 64, 16
+#: Steps that double a window until it holds 64 hashes.
+STEPS = (1, 2, 4, 8, 16, 32)
 
 
 def gear(data: bytes) -> np.ndarray:
@@ -35,32 +37,37 @@ def gear(data: bytes) -> np.ndarray:
     return h
 
 
-def cuts(data: bytes) -> list[int]:
-    """Ends of all chunks of a text; the last one is its length."""
-    ends, start = [], 0
-    for end in (np.flatnonzero(gear(data) < (1 << 32) // SPACING) + 1).tolist():
-        if end - start >= LEAST:
-            ends.append(end)
-            start = end
-    return ends if start == len(data) else [*ends, len(data)]
-
-
-def chunked(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``start``, ``end`` (in bytes of UTF-8) and ``digest`` of every chunk;
-    null and empty texts have none."""
+def anchors(data: bytes) -> list[int]:
+    """Starts of all anchors of a text; one shorter than an anchor has none."""
+    h = gear(data)[SIZE - 1:]
+    room = sum(STEPS)
+    low = np.pad(h, (0, max(0, room + 1 - len(h))), constant_values=(1 << 32) - 1)
+    for step in STEPS:  # the least hash of every window
+        low = np.minimum(low[:-step], low[step:])
+    low = np.pad(low, room)
+    for step in STEPS:  # the largest of those around every place
+        low = np.maximum(low[:-step], low[step:])
+    starts, last = [], -LEAST
+    for start in np.flatnonzero(h == low[:len(h)]).tolist():
+        if start - last >= LEAST or h[start] != h[last]:
+            starts.append(start)
+            last = start
+    return starts
+
+
+def anchored(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``start`` (in bytes of UTF-8) and ``digest`` of every anchor."""
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for ids, texts in ((batch["doc_id"][i:i + 500], batch["text"][i:i + 500]) for i in range(0, len(batch), 500)):
                 rows = []
                 for doc_id, text in zip(ids, texts, strict=True):
-                    data, start = (text or "").encode("utf-8", "surrogatepass"), 0
-                    for end in cuts(data):
-                        rows.append((doc_id, start, end, xxhash.xxh3_64_intdigest(data[start:end]) - (1 << 63)))
-                        start = end
-                yield pd.DataFrame(rows, columns=["doc_id", "start", "end", "digest"])
+                    data = (text or "").encode("utf-8", "surrogatepass")
+                    rows += [(doc_id, start, xxhash.xxh3_64_intdigest(data[start:start + SIZE]) - (1 << 63)) for start in anchors(data)]
+                yield pd.DataFrame(rows, columns=["doc_id", "start", "digest"])
 
     return (documents.where("doc_id IS NOT NULL").select("doc_id", "text")
-            .mapInPandas(split, "doc_id long, start int, end int, digest long"))
+            .mapInPandas(split, "doc_id long, start int, digest long"))
 
 
 def repeated_passages(documents: DataFrame, least_bytes: int = 128) -> DataFrame:
@@ -68,21 +75,20 @@ def repeated_passages(documents: DataFrame, least_bytes: int = 128) -> DataFrame
 
     ``documents`` has a long ``doc_id`` and ``text``.  Returns ``doc_id``, ``start``
     and ``end`` in bytes, and ``first_doc_id``, the smallest id that has part of the
-    passage first.  The first copy of a passage is not listed.  Repeated chunks
-    that follow each other make one passage, reported from ``least_bytes`` on;
-    up to a chunk at either end may be missing from it.  Rows without an id are
+    passage first.  The first copy of a passage is not listed.  Repeated anchors
+    that meet make one passage, reported from ``least_bytes`` on; up to 63 bytes
+    at either end may be missing from it.  Rows without an id are
     left out, rows that share id and text count once.
     """
-    chunks = saved(chunked(documents), "chunks")
+    every = saved(anchored(documents), "anchors")
     at = F.struct("doc_id", "start")
-    known = chunks.groupBy("digest").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first != last")
-    repeats = (chunks.join(dealt(known.drop("last")), "digest").where(at != F.col("first"))
-               .select("doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id")).distinct())
-    order = Window.partitionBy("doc_id").orderBy("start", "end")
-    apart = F.coalesce(F.col("start") > F.lag("end").over(order), F.lit(True)).cast("int")
+    known = every.groupBy("digest").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first != last")
+    repeats = every.join(dealt(known.drop("last")), "digest").where(at != F.col("first")).select("doc_id", "start", "first").distinct()
+    order = Window.partitionBy("doc_id").orderBy("start", "first")
+    apart = F.coalesce(F.col("start") > F.lag("start").over(order) + SIZE, F.lit(True)).cast("int")
     runs = repeats.withColumn("apart", apart).withColumn("run", F.sum("apart").over(order))
     return (runs.groupBy("doc_id", "run")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_doc_id").alias("first_doc_id"))
+            .agg(F.min("start").alias("start"), (F.max("start") + SIZE).alias("end"), F.min("first.doc_id").alias("first_doc_id"))
             .where(F.col("end") - F.col("start") >= least_bytes).drop("run"))
 
 
