@@ -24,7 +24,7 @@ FORMATS = {
     "day": r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4})(?![\w-]|\.\d)",
     "host": r"(?<![\w.-])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w-]|\.\d)",
     "card": r"(?<![\w.-])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}(?![\w-]|\.\d)",
-    "phone": r"(?:\+\d{1,3}[ -]?)?(?:\(\d{3}\) ?|(?<![\w.-])\d{3}[ -])\d{3}[ -]\d{4}(?![\w-]|\.\d)",
+    "phone": r"(?:\+\d{1,3}[ -]?(?:\(\d{3}\) ?|\d{3}[ -])|\(\d{3}\) ?|(?<![\w.-])\d{3}[ -])\d{3}[ -]\d{4}(?![\w-]|\.\d)",
     "ssn": r"(?<![\w.-])\d{3}-\d\d-\d{4}(?![\w-]|\.\d)",
 }
 ANY = "|".join(FORMATS.values())
