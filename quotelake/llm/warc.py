@@ -63,7 +63,10 @@ def parsed(data: bytes, start: int) -> tuple[dict, int]:
     end = split + 4 + int(fields["content-length"])
     if data[end:end + 4] != b"\r\n\r\n":
         raise Damaged("wrong length")
-    http, _, payload = data[split + 4:end].partition(b"\r\n\r\n")
+    http, payload = b"", data[split + 4:end]
+    usual = "application/http" if fields.get("warc-type") in ("request", "response", "revisit") else ""
+    if fields.get("content-type", usual).lower().startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
     number = lambda name: int(m[1]) if (m := re.search(r"urn:page:(-?\d+)", fields.get(name, ""))) else None
     size = re.search(rb"(?i)\r\nContent-Length: *(\d+)", http)
     found = {"record_type": fields.get("warc-type"), "page_id": number("warc-record-id"), "url": fields.get("warc-target-uri"),
