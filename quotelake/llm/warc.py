@@ -13,6 +13,7 @@ import zlib
 from base64 import b32decode, b32encode
 from collections.abc import Iterator
 from hashlib import sha1
+from itertools import chain
 
 import pandas as pd
 import pyarrow as pa
@@ -86,10 +87,12 @@ def parsed(data: bytes, start: int) -> tuple[dict, int]:
     return found, end + 4
 
 
-def valid(data: bytes, start: int) -> tuple[dict, int]:
-    """The record at ``start``, in a gzip member or plain, and its end; raises Damaged."""
-    if not data.startswith(MEMBER, start):
-        return parsed(data, start)
+def valid(data: bytes, start: int, packed: bool = True) -> tuple[Iterator[dict], int]:
+    """What is at ``start``, and its end: a plain record, or if ``packed`` all records
+    and gaps of a gzip member; raises Damaged if no record is valid."""
+    if not (packed and data.startswith(MEMBER, start)):
+        found, end = parsed(data, start)
+        return iter([found | {"start": start, "end": end}]), end
     unpack, parts, at = zlib.decompressobj(31), [], start
     try:
         while not unpack.eof and at < len(data):
@@ -99,19 +102,25 @@ def valid(data: bytes, start: int) -> tuple[dict, int]:
         raise Damaged("bad member") from None
     if not unpack.eof:
         raise Damaged("cut off")
-    return parsed(b"".join(parts), 0)[0], min(at, len(data)) - len(unpack.unused_data)
+    end, inside, first = min(at, len(data)) - len(unpack.unused_data), salvage(b"".join(parts), packed=False), []
+    for found in inside:
+        first.append(found)
+        if "error" not in found:
+            return (x | {"start": start, "end": end} for x in chain(first, inside)), end
+    raise Damaged(first[0]["error"] if first else "no header")
 
 
-def salvage(data: bytes) -> Iterator[dict]:
+def salvage(data: bytes, packed: bool = True) -> Iterator[dict]:
     """All valid records of an archive and the gaps between them, in order.
 
-    Each has ``start`` and ``end``; a gap has the ``error`` found at its start.
+    Each has ``start`` and ``end``, those of its gzip member if it is in one; a
+    gap has the ``error`` found at its start.  Gzip members count if ``packed``.
     """
     at = 0
     while at < len(data):
         try:
-            found, end = valid(data, at)
-            yield found | {"start": at, "end": end}
+            found, end = valid(data, at, packed)
+            yield from found
             at = end
             continue
         except Damaged as e:
@@ -121,7 +130,7 @@ def salvage(data: bytes) -> Iterator[dict]:
         while m := START.search(data, at + 1):
             at = m.start()
             try:
-                valid(data, at)
+                valid(data, at, packed)
                 break
             except Damaged:
                 continue
