@@ -138,10 +138,10 @@ def run_vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
         F.col("vec_id").alias("id"), scaled(F.col("embedding")).alias("vector")), 64)
     found, centroids = cluster_vectors(vectors, hashed_first(vectors))
     found = saved(found, "clusters")
-    names = spark.createDataFrame([(i, ",".join(map(str, c))) for i, c in enumerate(centroids.tolist())],
-                                  "cluster int, components string")
-    spread = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
-    about = names.join(spread, "cluster").crossJoin(found.agg(F.sum("distance").alias("inertia")))
-    return (found.join(F.broadcast(about), "cluster")  # one row per centroid
+    spread = dict(found.groupBy("cluster").agg(F.sum("distance")).collect())  # one row per centroid
+    about = spark.createDataFrame([(i, spread.get(i), sum(spread.values()), ",".join(map(str, c)))
+                                   for i, c in enumerate(centroids.tolist())],
+                                  "cluster int, cluster_inertia long, inertia long, components string")
+    return (found.join(F.broadcast(about), "cluster")
             .select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
                     F.sha2("components", 256).alias("centroid_sha256")))
