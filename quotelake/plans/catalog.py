@@ -89,6 +89,21 @@ def register_partitions(spark: SparkSession, table: str,
     return [d for d, _ in pairs]
 
 
+def point_partitions(spark: SparkSession, table: str, folders: dict[str, str | None]) -> None:
+    """Let each day of ``table`` show the rows of its folder; days without one go.
+
+    A day's location changes in one catalog call, so queries see its old or its
+    new rows.
+    """
+    known = set(registered_days(spark, table))
+    for day, folder in sorted(folders.items()):
+        if day in known and folder is None:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({DAY} = {_quote(day)})")
+        elif day in known:
+            spark.sql(f"ALTER TABLE {table} PARTITION ({DAY} = {_quote(day)}) SET LOCATION {_quote(folder)}")
+    register_partitions(spark, table, [(d, f) for d, f in folders.items() if f is not None and d not in known])
+
+
 def layer_partitions(df: DataFrame, root: str) -> DataFrame:
     """``(anomesdia, location)`` of every day present in a written layer
     (``df`` read with the day typed STRING, as ``scan_layer`` does)."""

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 DAY = "anomesdia"
@@ -10,6 +13,28 @@ REPLACE_DAYS = "replace_days"
 APPEND = "append"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store ``path`` names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+@contextmanager
+def spread_small_writes(spark: SparkSession) -> Iterator[None]:
+    """Within the block, rebalanced writes use every core even when they are small.
+
+    A store has a file for each day, and a task's time goes by its files.  Adaptive
+    execution looks at bytes alone and would leave a year of small days to one task.
+    """
+    key = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "4k")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def observe_rows(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     """Attach a row counter that fills in during the next action on ``df``.
 
@@ -48,7 +73,8 @@ def write_layer(df: DataFrame, root: str, mode: str = REPLACE_DAYS,
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
         writer = writer.mode("append")
-    writer.parquet(root)
+    with spread_small_writes(df.sparkSession):
+        writer.parquet(root)
 
 
 def land_snapshot(rows: DataFrame, root: str) -> None:
