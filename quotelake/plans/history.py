@@ -6,15 +6,17 @@ nothing, and each job rewrites only the days it repaired.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.operators.aggregate import GOLD_COLUMNS
 from quotelake.operators.clean import latest_per_key
 from quotelake.plans.layers import ordered
-from quotelake.plans.storage import write_layer
+from quotelake.plans.versions import DayStore, of_days
 from quotelake.session import new_run_dir
-from quotelake.sources.tables import DAY, read_table, scan_layer
+from quotelake.sources.tables import DAY, read_table
 
 BRONZE_HISTORY_COLUMNS = ["seq", "fetched_at", DAY, "id", "symbol", "name", "current_price",
                           "market_cap", "market_cap_rank", "total_volume",
@@ -52,22 +54,33 @@ def repair_gold_history(gold: DataFrame) -> DataFrame:
                       "_latest.last_updated", "copies")
 
 
-def rewrite_days(spark: SparkSession, repaired: DataFrame, root: str) -> DataFrame:
-    """Write the repaired rows over their days under ``root``; return them as stored."""
-    write_layer(repaired, root)
-    return scan_layer(spark, root, repaired.schema)
+def repair_days(store: DayStore, repair: Callable[[DataFrame], DataFrame]) -> list[str | None]:
+    """Replace the days of a store that lose rows in ``repair``; return them.
+
+    A repair only takes rows away, so days with as many as before keep their files.
+    """
+    repaired = repair(store.read())
+    before, after = ({r[0]: r[1] for r in rows.groupBy(DAY).count().collect()} for rows in (store.read(), repaired))
+    days = [day for day, rows in before.items() if after.get(day) != rows]
+    if days:
+        store.write(of_days(repaired, days), days)
+    return days
+
+
+def repaired_history(spark: SparkSession, base_dir: str, table: str, repair: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Lay a layer's history out by day, repair it there and return it."""
+    store = DayStore(spark, f"{new_run_dir(spark, 'repair')}/{table}")
+    store.write(read_table(spark, base_dir, table))
+    repair_days(store, repair)
+    return store.read()
 
 
 def run_repair_bronze_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    fixed = repair_bronze_history(read_table(spark, base_dir, "bronze_quotes"))
-    stored = rewrite_days(spark, fixed, f"{new_run_dir(spark, 'repair-bronze')}/bronze")
-    return ordered(stored, BRONZE_HISTORY_COLUMNS)
+    return ordered(repaired_history(spark, base_dir, "bronze_quotes", repair_bronze_history), BRONZE_HISTORY_COLUMNS)
 
 
 def run_repair_silver_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    fixed = repair_silver_history(read_table(spark, base_dir, "silver_quotes"))
-    stored = rewrite_days(spark, fixed, f"{new_run_dir(spark, 'repair-silver')}/silver")
-    return ordered(stored, SILVER_HISTORY_COLUMNS)
+    return ordered(repaired_history(spark, base_dir, "silver_quotes", repair_silver_history), SILVER_HISTORY_COLUMNS)
 
 
 def run_repair_gold_history(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -64,11 +64,15 @@ def run_catalog_publish(spark: SparkSession, base_dir: str) -> DataFrame:
 def publish_store(spark: SparkSession, files: DataFrame, root: str, table: str,
                   columns, database_root: str | None = None) -> DataFrame:
     """Lay ``files`` out as a day-partitioned store, publish it as ``table``
-    over all its days and return the published table."""
+    over all its days and return the table's rows.
+
+    They are read from this store's files, as the table's name may turn to another
+    store before they are used.
+    """
     write_layer(files, root)
     catalog.publish_table(spark, table, root, columns, database_root)
     catalog.register_partitions(spark, table, catalog.layer_partitions(scan_layer(spark, root), root))
-    return catalog.read_published(spark, table)
+    return scan_layer(spark, root, spark.table(table).schema, catalog.registered_days(spark, table))
 
 
 def run_published_coins_view(spark: SparkSession, base_dir: str) -> DataFrame:

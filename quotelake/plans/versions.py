@@ -77,7 +77,7 @@ class DayStore:
         """
         state = self.state(version)
         if days is not None:
-            state = state.join(day_table(self.spark, days), F.col(DAY).eqNullSafe(F.col("day")), "left_semi")
+            state = of_days(state, days)
         parts = state.select(F.explode("parts").alias("part")).select("part.*").distinct().collect()
         if not parts:
             known = self.log().select(F.explode("parts.schema").alias("schema")).agg(F.max("schema")).first()[0]
@@ -110,7 +110,7 @@ class DayStore:
         """Replace the days of ``rows`` (or add to them) and return the new version.
 
         ``days`` are the days to replace: those that ``rows`` has nothing for
-        vanish.  ``arranged`` rows are written as they are partitioned; others are
+        vanish.  Without any day there is no new version.  ``arranged`` rows are written as they are partitioned; others are
         rebalanced by day.  With ``same_rows`` the new files must hold exactly the
         rows of the old ones, or the change is not entered and an error raised.
         """
@@ -125,6 +125,8 @@ class DayStore:
         if append:
             before = {r[0]: r[1] for r in self.state().select(DAY, "parts").collect()}
             found = {day: before.get(day, []) + parts for day, parts in found.items()}
+        if not found:
+            return version - 1
         at = at or datetime.now(timezone.utc)
         self._enter((version, at, day, parts, source) for day, parts in found.items())
         return version
@@ -190,9 +192,10 @@ def row_sums(rows: DataFrame) -> set[tuple]:
     return {tuple(r) for r in rows.groupBy(DAY).agg(F.count("*"), digest).collect()}
 
 
-def day_table(spark: SparkSession, days: Iterable[str | None]) -> DataFrame:
-    """A table with the single column ``day``."""
-    return spark.createDataFrame([(d,) for d in dict.fromkeys(days)], "day string")
+def of_days(rows: DataFrame, days: Iterable[str | None]) -> DataFrame:
+    """The rows of some days, null among them."""
+    wanted = rows.sparkSession.createDataFrame([(d,) for d in dict.fromkeys(days)], "day string")
+    return rows.join(F.broadcast(wanted), F.col(DAY).eqNullSafe(F.col("day")), "left_semi")
 
 
 def changes(store: DayStore, keys: list[str], values: list[str]) -> DataFrame:
