@@ -19,7 +19,7 @@ from quotelake.llm.common import read, saved
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score 0.7 or more for toxicity."""
-    model = toxicity.fit_toxicity(toxicity.labelled(docs, read(spark, sf_dir, "labels")))
+    model = toxicity.fit_toxicity(*toxicity.training(docs, read(spark, sf_dir, "labels")))
     return docs.where(toxicity.toxicity(F.col("text"), model)["score"] < 0.7)
 
 

@@ -13,13 +13,14 @@ import re
 from array import array
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm.common import read
+from quotelake.llm.common import read, saved
 
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"\w+")
@@ -48,26 +49,27 @@ class ToxicityModel:
         return found
 
 
-def fit_toxicity(examples: DataFrame, per_class: int = 4000, n_words: int = 5000,
+def fit_toxicity(texts: DataFrame, marks: DataFrame, per_class: int = 4000, n_words: int = 5000,
                  steps: int = 400, l2: float = 1e-5) -> ToxicityModel:
-    """Fit a model to ``examples`` with columns ``id``, ``text`` and ``toxic`` (0 or 1).
+    """Fit a model to ``texts`` (``id``, ``text``) and their ``marks`` (``id``, ``toxic``, 0 or 1).
 
     The fit sees about ``per_class`` examples of each label, those with the
-    lowest hash of the id, weighted back to the true share of the labels.  Words
+    lowest hash of the id, weighted back to the true share of the labels.  They
+    are drawn from ids and labels alone, so only their texts are fetched.  Words
     are ranked by how far their document share differs between the labels, and
     at most ``n_words`` get weights.  Rows with a null label are left out, a
     null text is empty; without toxic examples every score is near zero.
     """
-    marks = examples.where("toxic in (0, 1)").select("toxic", F.xxhash64("id").alias("draw"))
-    totals = {r["toxic"]: r["count"] for r in marks.groupBy("toxic").count().collect()}
+    known = (marks.where("toxic in (0, 1)").select("id", "toxic").distinct().join(texts.select("id"), "id")
+             .withColumn("draw", F.xxhash64("id")))
+    totals = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     if not totals.get(1):
         return ToxicityModel({}, -20.0)
-    drawn = F.lit(False)
-    for label in totals:
-        last = marks.where(F.col("toxic") == label).select("draw").orderBy("draw").limit(per_class).agg(F.max("draw")).first()
-        drawn = drawn | ((F.col("toxic") == label) & (F.xxhash64("id") <= last[0]))
-    rows = examples.where(drawn).select(F.coalesce("text", F.lit("")).alias("text"), "toxic")
-    return noisy_or_fit(rows.toLocalIterator(), totals, n_words, steps, l2)
+    drawn = [known.where(F.col("toxic") == label).select("id", "toxic", "draw").distinct().orderBy("draw").limit(per_class)
+             for label in totals]
+    chosen = reduce(DataFrame.union, drawn).select("id", "toxic")
+    rows = texts.select("id", "text").join(F.broadcast(chosen), "id").select(F.coalesce("text", F.lit("")).alias("text"), "toxic")
+    return noisy_or_fit(saved(rows, "examples").toLocalIterator(), totals, n_words, steps, l2)
 
 
 def noisy_or_fit(rows: Iterable[tuple[str, int]], totals: dict[int, int], n_words: int, steps: int,
@@ -149,17 +151,16 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
 
 
-def labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Training examples: labelled documents that are not held out."""
-    texts, marks = (x.where(~held_out(F.col("doc_id"))) for x in (documents, labels))
-    return (texts.select(F.col("doc_id").alias("id"), "text")
-            .join(marks.select(F.col("doc_id").alias("id"), "toxic"), "id"))
+def training(documents: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Texts and labels by ``id``, without those held out."""
+    texts, marks = (x.where(~held_out(F.col("doc_id"))).withColumnRenamed("doc_id", "id") for x in (documents, labels))
+    return texts.select("id", "text"), marks.select("id", "toxic")
 
 
 def run_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document; a score of 0.7 or more predicts toxic."""
     documents = read(spark, folder, "documents")
-    model = fit_toxicity(labelled(documents, read(spark, folder, "labels")))
+    model = fit_toxicity(*training(documents, read(spark, folder, "labels")))
     scored = documents.select("doc_id", toxicity(F.col("text"), model).alias("t"))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("t.score").alias("score"),
                          (F.col("t.score") >= 0.7).cast("int").alias("predicted"), F.col("t.sentences").alias("sentences"))

@@ -151,14 +151,15 @@ def write_archives(pages: DataFrame, path: str, date: str = "2025-01-01T00:00:00
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("digest", F.sha1("html"))
     latest = (pages.where(F.octet_length("html") >= least_bytes).groupBy("digest")
               .agg(F.max("page_id").alias("latest"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    joined = pages.join(dealt(latest), "digest", "left")
+    # Never null, as pandas would turn ids beside nulls into floats and lose digits.
+    joined = pages.join(dealt(latest), "digest", "left").withColumn("latest", F.coalesce("latest", "page_id"))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             members = []
             for page_id, url, html, other in batch.itertuples(index=False):
                 zipper = zlib.compressobj(5, zlib.DEFLATED, 31)
-                refers_to = None if pd.isna(other) or other == page_id else int(other)
+                refers_to = None if other == page_id or pd.isna(other) else int(other)
                 plain = record(page_id, url, html.encode("utf-8", "surrogatepass"), date, refers_to)
                 member = zipper.compress(plain) + zipper.flush()
                 members.append(member.removesuffix(b"\0"))
