@@ -33,6 +33,9 @@ PROFILED_FIELDS = ["id", "symbol", "name", "current_price", "market_cap", "marke
                    "sparkline", "roi"]
 KINDS = ["integer", "number", "string", "object", "array", "null", "missing"]
 OK_STATUS = 200
+#: Bytes from which a body is split into records before they are parsed, as one
+#: VARIANT value has a size limit.
+LARGE = 32 * 1024 * 1024
 
 
 def spread(responses: DataFrame) -> DataFrame:
@@ -48,7 +51,7 @@ def spread(responses: DataFrame) -> DataFrame:
 
 
 def decode(responses: DataFrame) -> DataFrame:
-    """Add ``_json`` (the parsed body in an array, NULL when it is not valid JSON)
+    """Add ``_valid`` (whether the body is valid JSON)
     and ``_records`` (the top-level array, NULL when the body is not one).
 
     Only status-200 bodies are parsed; error pages are never touched.  Input
@@ -56,24 +59,32 @@ def decode(responses: DataFrame) -> DataFrame:
     the end of the first value, so text after it shows only inside brackets:
     a body is valid if it parses both as an element and as a field, which no
     text that closes either of them early does.  A repeated key is valid JSON;
-    its last value counts.
+    its last value counts.  Bodies of ``LARGE`` bytes or more are split into the
+    texts of their records first; an element that is a string is NULL there.
     """
     if "_records" in responses.columns:
         return responses
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     responses = spread(responses)
-    element = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
-    field = F.try_parse_json(F.concat(F.lit('{"b":'), "body", F.lit("}")))
-    parsed = F.when((F.col("status") == OK_STATUS) & field.isNotNull(), element)
-    return (responses.withColumn("_json", parsed)
-                     .withColumn("_records", F.try_variant_get("_json", "$[0]", "array<variant>")))
+    in_array, in_object = F.concat(F.lit("["), "body", F.lit("]")), F.concat(F.lit('{"b":'), "body", F.lit("}"))
+    ok, large = F.col("status") == OK_STATUS, F.octet_length("body") >= LARGE
+    parsed = F.when(ok & ~large & F.try_parse_json(in_object).isNotNull(), F.try_parse_json(in_array))
+    # A body closed early leaves more than one element, or an object that isn't complete.
+    whole = (F.size(F.from_json(in_array, "array<string>")) == 1) & (
+        F.from_json(in_object, "b string", {"mode": "PERMISSIVE"})["b"].isNotNull() | (F.trim("body") == "null"))
+    texts = F.when(F.regexp_like("body", F.lit(r"^\s*\[")), F.from_json("body", "array<string>"))
+    valid = F.when(ok & large, F.coalesce(whole, F.lit(False))).otherwise(F.col("_json").isNotNull())
+    records = F.when(ok & large & F.col("_valid"), F.transform(texts, F.try_parse_json)).otherwise(
+        F.try_variant_get("_json", "$[0]", "array<variant>"))
+    return (responses.withColumn("_json", parsed).withColumn("_valid", valid)
+            .withColumn("_records", records).drop("_json"))
 
 
 def _outcome(d: DataFrame) -> tuple[Column, Column, Column]:
     """``accepted``, ``reason`` and ``records`` of decoded responses."""
     accepted = F.col("_records").isNotNull()
     reason = (F.when(F.col("status") != OK_STATUS, F.lit("status"))
-               .when(F.col("_json").isNull(), F.lit("malformed"))
+               .when(~F.col("_valid"), F.lit("malformed"))
                .when(~accepted, F.lit("not_array")))
     records = F.when(accepted, F.size("_records")).cast("int")
     return accepted.alias("accepted"), reason.alias("reason"), records.alias("records")
@@ -152,15 +163,16 @@ def _kind_label(present: Column, kind: Column, text: Column) -> Column:
 def schema_drift_report(responses: DataFrame, fields: list[str] = PROFILED_FIELDS) -> DataFrame:
     """Per accepted, non-empty response and field: how often each JSON kind occurs.
 
-    Empty and rejected bodies explode to no elements, so they give no rows.
+    Empty and rejected bodies explode to no elements, so they give no rows.  An
+    element that is no object has all fields missing.
     """
     d = (decode(responses)
          .select("response_id", "_records",
-                 F.from_json("body", "array<map<string,string>>").alias("_texts")))
+                 F.from_json("body", "array<string>").alias("_texts")))
     # Both arrays come from one parse of the body each and are walked in step.
     recs = (d.select("response_id", F.explode(F.arrays_zip("_records", "_texts")).alias("z"))
              .select("response_id", F.col("z._records").alias("_record"),
-                     F.col("z._texts").alias("_text")))
+                     F.from_json("z._texts", "map<string,string>").alias("_text")))
     probes = recs.select("response_id", *[c for f in fields for c in (
         F.variant_get("_record", f"$.{f}", "variant").isNotNull().alias(f"p_{f}"),
         F.schema_of_variant(F.variant_get("_record", f"$.{f}", "variant")).alias(f"k_{f}"),

@@ -12,6 +12,7 @@ from quotelake.plans.flow import merge_into_bronze
 from quotelake.plans.layers import publish_layer, to_bronze
 from quotelake.plans.storage import write_layer
 from quotelake.session import new_run_dir
+from quotelake.sources import responses
 from quotelake.sources.responses import gate_responses
 from quotelake.sources.tables import read_table, scan_layer
 from quotelake.streaming.jobs import hourly_prices, hourly_quotes
@@ -24,7 +25,9 @@ QUOTE = "seq long, fetched_at timestamp, id string, symbol string, name string,
     ('[{"id":"a"}]', None), ('[{"id":"a","id":"b"}]', None), ("[]", None), (' [1, {"a": [2]}]\n', None),
     ('[{"id":"a"}] x', "malformed"), ("[1][2]", "malformed"), ("[1],[2]", "malformed"), ('[1],"c":2', "malformed"),
     ("[1", "malformed"), ("", "malformed"), ('{"a":1}', "not_array"), ("null", "not_array"), ("7", "not_array")])
-def test_only_valid_json_arrays_are_accepted(spark, body, reason):
+@pytest.mark.parametrize("large", [1 << 25, 0])
+def test_only_valid_json_arrays_are_accepted(spark, monkeypatch, body, reason, large):
+    monkeypatch.setattr(responses, "LARGE", large)  # 0: every body is split first
     response = spark.createDataFrame([(1, 200, body)], "response_id long, status int, body string")
     assert gate_responses(response).first().reason == reason
 
@@ -54,3 +57,16 @@ def test_a_new_table_gets_all_days_of_its_store(spark, small_dir):
     days = sorted(r[0] for r in scan_layer(spark, root).select("anomesdia").distinct().collect())
     publish_layer(spark, catalog.SILVER_TABLE, root, catalog.SILVER_COLUMNS, days=days[-1:])
     assert catalog.registered_days(spark, catalog.SILVER_TABLE) == days
+
+
+def test_split_bodies_give_the_same_records(spark, small_dir, monkeypatch):
+    recorded = read_table(spark, small_dir, "api_responses")
+    want = sorted(map(repr, responses.parse_snapshots(recorded).collect()))
+    monkeypatch.setattr(responses, "LARGE", 0)
+    assert sorted(map(repr, responses.parse_snapshots(recorded).collect())) == want
+
+
+def test_elements_that_are_no_objects_are_reported(spark):
+    made_up = spark.createDataFrame([(1, 200, '[{"id":1},5]')], "response_id long, status int, body string")
+    found = {r.field: r for r in responses.schema_drift_report(made_up).collect()}
+    assert (found["id"].n_integer, found["id"].n_missing, found["name"].n_missing) == (1, 1, 2)
