@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for gold by run."""
 
+from quotelake.operators.market_sql import DAILY_PRICE_SUMMARY_SQL
+
 GOLD_AS_OF_RUN_SQL = """
 SELECT g.* FROM gold_history g JOIN (
   SELECT anomesdia, max(last_updated) AS run FROM gold_history
@@ -22,16 +24,7 @@ WHERE n.id IS NULL OR o.id IS NULL OR (n.avg_price_usd, n.min_price_usd, n.max_p
   IS DISTINCT FROM (o.avg_price_usd, o.min_price_usd, o.max_price_usd, o.records_count)
 """
 
-WITHDRAW_FAULTY_FETCHES_SQL = """
-WITH bronze AS (
-  SELECT * FROM staging_quotes
-  WHERE id IS NOT NULL AND name IS NOT NULL AND symbol IS NOT NULL AND current_price IS NOT NULL
-    AND NOT (fetched_at >= TIMESTAMPTZ '2025-06-01 00:00:00+00' AND fetched_at < TIMESTAMPTZ '2025-07-01 00:00:00+00')
-  QUALIFY row_number() OVER (PARTITION BY id, anomesdia ORDER BY fetched_at DESC, seq DESC) = 1
-), silver AS (
-  SELECT lower(trim(id, ' ')) AS id, trim(name, ' ') AS name, lower(trim(symbol, ' ')) AS symbol, anomesdia,
-         round(current_price, 4) AS price FROM bronze
-)
-SELECT id, name, symbol, anomesdia, avg(price) AS avg_price_usd, min(price) AS min_price_usd, max(price) AS max_price_usd,
-       count(*) AS records_count FROM silver GROUP BY ALL
-"""
+# Gold over all staging rows but those fetched in June 2025.
+WITHDRAW_FAULTY_FETCHES_SQL = DAILY_PRICE_SUMMARY_SQL.replace("FROM staging_quotes", """FROM (
+  SELECT * FROM staging_quotes WHERE NOT (fetched_at >= TIMESTAMPTZ '2025-06-01 00:00:00+00'
+                                          AND fetched_at < TIMESTAMPTZ '2025-07-01 00:00:00+00'))""")
