@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,10 +35,32 @@ def widened(a: T.StructType, b: T.StructType) -> T.StructType:
     return T.StructType(fields + [T.StructField(name, kind) for name, kind in other.items()])
 
 
+def with_leaves(kind: T.DataType, change: Callable[[T.DataType], T.DataType]) -> T.DataType:
+    """``kind`` with every type inside it that isn't nested changed.  A struct
+    without fields counts as void."""
+    if isinstance(kind, T.StructType) and kind.fields:
+        return T.StructType([T.StructField(f.name, with_leaves(f.dataType, change)) for f in kind.fields])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(with_leaves(kind.elementType, change))
+    return change(T.NullType() if isinstance(kind, T.StructType) else kind)
+
+
+def storable(kind: T.DataType) -> T.DataType:
+    """A type that files can hold in place of void, which they can't."""
+    return T.BooleanType() if isinstance(kind, T.NullType) else kind
+
+
+def readable(kind: T.DataType) -> T.DataType:
+    """Text in place of void, for columns that never had a value."""
+    return T.StringType() if isinstance(kind, T.NullType) else kind
+
+
 def as_type(value: Column, held: T.DataType, wanted: T.DataType) -> Column:
     """A value in a wider type; nested ones as text are JSON."""
     if held == wanted:
         return value
+    if isinstance(held, T.NullType):
+        return F.lit(None).cast(wanted)
     if isinstance(held, T.StructType) and isinstance(wanted, T.StructType):
         return F.when(value.isNotNull(), F.struct(*with_types(held, wanted, value)))
     if isinstance(held, T.ArrayType) and isinstance(wanted, T.ArrayType):

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotelake.functions.types import widened, with_types
+from quotelake.functions.types import readable, storable, widened, with_leaves, with_types
 from quotelake.plans import catalog
 from quotelake.plans.storage import exists, observed, spread_small_writes
 from quotelake.sources.tables import DAY
@@ -93,11 +93,11 @@ class DayStore:
         by_schema: dict[str, list[str]] = {}
         for folder, schema in parts:
             by_schema.setdefault(schema, []).append(f"{self.root}/{folder}")
-        wide = reduce(widened, map(_schema, sorted(by_schema)))
+        wide = with_leaves(reduce(widened, map(_schema, sorted(by_schema))), readable)
         tables = []
         for text, folders in sorted(by_schema.items()):
             schema = _schema(text)
-            typed = T.StructType([*schema.fields, T.StructField(VERSION, T.LongType())])
+            typed = T.StructType([*with_leaves(schema, storable).fields, T.StructField(VERSION, T.LongType())])
             rows = self.spark.read.schema(typed).option("basePath", self.root).parquet(*sorted(folders))
             tables.append(rows.select(*with_types(schema, wide), *keep))
         return reduce(DataFrame.unionByName, tables)
@@ -106,16 +106,18 @@ class DayStore:
 
     def write(self, rows: DataFrame, days: Iterable[str | None] | None = None, append: bool = False,
               at: datetime | None = None, source: int | None = None, arranged: bool = False,
-              same_rows: bool = False) -> int:
+              same_rows: bool = False, held: T.StructType | None = None) -> int:
         """Replace the days of ``rows`` (or add to them) and return the new version.
 
         ``days`` are the days to replace: those that ``rows`` has nothing for
         vanish.  Without any day there is no new version.  ``arranged`` rows are written as they are partitioned; others are
         rebalanced by day.  With ``same_rows`` the new files must hold exactly the
         rows of the old ones, or the change is not entered and an error raised.
+        ``held`` is the schema to enter for the rows if some types in theirs only
+        stand in for void.
         """
         version = self.latest() + 1
-        found = {day: parts for _, day, parts in self._written(rows.withColumn(VERSION, F.lit(version).cast("long")), arranged)}
+        found = {day: parts for _, day, parts in self._written(rows.withColumn(VERSION, F.lit(version).cast("long")), arranged, held)}
         for day in days or ():
             found.setdefault(day, [])
         if same_rows:
@@ -145,10 +147,10 @@ class DayStore:
         self._enter((version, runs[version], day, parts, None) for version, day, parts in self._written(numbered))
         return first + len(times) - 1
 
-    def _written(self, rows: DataFrame, arranged: bool = False) -> list[tuple[int, str | None, list[tuple[str, str]]]]:
+    def _written(self, rows: DataFrame, arranged: bool = False, held: T.StructType | None = None) -> list[tuple[int, str | None, list[tuple[str, str]]]]:
         """Write rows with their version; return the version, day and parts of every day written."""
         folder = f"write={uuid.uuid4().hex}"
-        schema = T.StructType([f for f in rows.schema.fields if f.name != VERSION]).json()
+        schema = (held or T.StructType([f for f in rows.schema.fields if f.name != VERSION])).json()
         if not arranged:
             rows = rows.hint("rebalance", VERSION, DAY)
         seen = Observation(folder)
