@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.operators.aggregate import GOLD_COLUMNS
+from quotelake.operators.clean import NEWEST_FIRST
 from quotelake.plans import catalog
 from quotelake.plans.layers import to_bronze, to_gold, to_silver
 from quotelake.plans.versions import DayStore, caught_up
@@ -19,10 +20,14 @@ from quotelake.sources.tables import DAY, read_table
 
 @dataclass(frozen=True)
 class VersionedLake:
-    """The four layers, each a store whose days are replaced atomically."""
+    """The four layers, each a store whose days are replaced atomically.
+
+    ``newest`` are the columns that rank the quotes of a coin and day.
+    """
 
     spark: SparkSession
     root: str
+    newest: tuple[str, ...] = NEWEST_FIRST
 
     def layer(self, name: str) -> DayStore:
         return DayStore(self.spark, f"{self.root}/{name}")
@@ -34,7 +39,7 @@ class VersionedLake:
         also finishes a run that was stopped.  Returns the days gold changed.
         """
         at = at or datetime.now(timezone.utc)
-        caught_up(self.layer("bronze"), self.layer("staging"), lambda rows: to_bronze(rows, at=at), at)
+        caught_up(self.layer("bronze"), self.layer("staging"), lambda rows: to_bronze(rows, self.newest, at), at)
         caught_up(self.layer("silver"), self.layer("bronze"), lambda rows: to_silver(rows, at=at), at)
         days = caught_up(self.layer("gold"), self.layer("silver"), lambda rows: to_gold(rows, at=at), at)
         self.layer("silver").publish(catalog.SILVER_TABLE, catalog.SILVER_COLUMNS, f"{self.root}/catalog")

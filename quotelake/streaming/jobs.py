@@ -38,7 +38,8 @@ def table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.readStream.schema(spark.read.parquet(path).schema).parquet(path)
 
 
-def _drain(query) -> None:
+def drain(query) -> None:
+    """Wait until a query has taken in what has arrived; raise if it failed."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -123,20 +124,20 @@ def upsert_stream(rows: DataFrame, root: str, keys, checkpoint: str):
 
 def run_stream_ingest_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     lake = new_lake(spark, "stream-ingest")
-    _drain(ingest_stream(table_stream(spark, base_dir, "api_responses"), lake, f"{lake.root}/_checkpoints"))
+    drain(ingest_stream(table_stream(spark, base_dir, "api_responses"), lake, f"{lake.root}/_checkpoints"))
     return landed_rows(spark, lake)
 
 
 def run_stream_bronze_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-bronze")
-    _drain(bronze_upsert_stream(table_stream(spark, base_dir, "staging_quotes"),
+    drain(bronze_upsert_stream(table_stream(spark, base_dir, "staging_quotes"),
                                 f"{run}/bronze", f"{run}/_checkpoints/bronze"))
     return scan_layer(spark, f"{run}/bronze").select(*MERGED_BRONZE_COLUMNS)
 
 
 def run_stream_hourly_price_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-hourly")
-    _drain(hourly_price_stream(table_stream(spark, base_dir, "staging_quotes"), f"{run}/quotes",
+    drain(hourly_price_stream(table_stream(spark, base_dir, "staging_quotes"), f"{run}/quotes",
                                f"{run}/hourly", f"{run}/_checkpoints/hourly"))
     return scan_layer(spark, f"{run}/hourly", HOURLY_SCHEMA).drop(DAY)
 
@@ -144,9 +145,7 @@ def run_stream_hourly_price_windows(spark: SparkSession, base_dir: str) -> DataF
 def run_stream_gold_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-gold")
     gold = gold_statistics(table_stream(spark, base_dir, "silver_quotes"))
-    _drain(upsert_stream(gold, f"{run}/gold", list(GOLD_KEYS), f"{run}/_checkpoints/gold"))
+    drain(upsert_stream(gold, f"{run}/gold", list(GOLD_KEYS), f"{run}/_checkpoints/gold"))
     return scan_layer(spark, f"{run}/gold").select(
         "id", "name", "symbol", DAY, "avg_price_usd", "min_price_usd", "max_price_usd",
         "records_count", "last_updated")
-
-

@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the final results of the streaming jobs."""
 
+from quotelake.operators.market_sql import DAILY_PRICE_SUMMARY_SQL
 from quotelake.sources.responses_sql import INGEST_SNAPSHOTS_SQL
 
 # Streamed ingest lands exactly what a batch ingest lands.
@@ -35,3 +36,11 @@ SELECT id, name, symbol, anomesdia, avg(current_price) AS avg_price_usd,
        count(*) AS records_count
 FROM silver_quotes GROUP BY id, name, symbol, anomesdia
 """
+
+# Daily prices over history and responses together; at one time, responses rank above history.
+NEAR_REAL_TIME_REFRESH_SQL = DAILY_PRICE_SUMMARY_SQL.replace("FROM staging_quotes", f"""FROM (
+  SELECT seq::HUGEINT AS seq, fetched_at, anomesdia, id, symbol, name, current_price FROM staging_quotes
+  UNION ALL
+  SELECT (response_id::HUGEINT + 1) * 1000000000000000000000 + pos, fetched_at, anomesdia, id, symbol, name, current_price
+  FROM ({INGEST_SNAPSHOTS_SQL})
+)""")
