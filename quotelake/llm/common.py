@@ -3,11 +3,16 @@ keys, and connected components."""
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.session import new_run_dir
 
+#: Folders that ``saved`` made for the tables it returned.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and read it back.
@@ -17,7 +22,16 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    step = df.sparkSession.read.schema(df.schema).parquet(path)
+    _FOLDERS[step] = path
+    return step
+
+
+def discard(step: DataFrame) -> None:
+    """Delete the files of a ``saved`` table that nothing reads any more."""
+    spark = step.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(step))
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def dealt(df: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm.common import dealt, read, saved
+from quotelake.llm.common import dealt, discard, read, saved
 
 #: Bytes of a gram, and of text looked at in one go.
 GRAM, PIECE = 32, 1 << 22
@@ -158,10 +158,12 @@ def repeats(documents: DataFrame, length: int = 100, hot: int = HOT) -> DataFram
     # Each step is saved, so Spark can let go of one step's shuffles during the next.
     wanted = saved(every.join(dealt(again), "gram").groupBy("row")
                    .agg(F.collect_set(F.struct("gram", "start", "width", "n")).alias("wanted")), "recurring")
+    discard(every)
     data = F.encode("text", "UTF-8")
     slices = saved(documents.join(wanted, "row").select("row", "doc_id", data.alias("bytes"), F.explode("wanted").alias("w"))
                    .select("row", "doc_id", "w.gram", "w.start", "w.n", F.substring(
                        F.col("bytes"), F.col("w.start") + 1, F.col("w.width") + length - 1).alias("data")), "slices")
+    discard(wanted)
 
     few = slices.where(F.col("n") <= hot)
     tasks = max(1, few.count() // TASK_ROWS)
@@ -181,6 +183,17 @@ def repeats(documents: DataFrame, length: int = 100, hot: int = HOT) -> DataFram
     return sorted_.union(matched)
 
 
+def whole_copies(documents: DataFrame, length: int = 100) -> DataFrame:
+    """Documents of at least ``length`` bytes whose whole text an earlier one has,
+    as one repeated part each: ``row``, ``start`` and ``end`` in bytes."""
+    at = F.struct(F.coalesce("doc_id", F.lit(LAST)).alias("doc_id"), "row")
+    size = F.octet_length("text")
+    digests = documents.where(size >= length).select("row", "doc_id", size.alias("end"), F.sha2("text", 256).alias("digest"))
+    first = digests.groupBy("digest").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first != last")
+    return (digests.join(dealt(first.drop("last")), "digest").where(F.col("row") != F.col("first.row"))
+            .select("row", F.lit(0).alias("start"), "end").distinct())
+
+
 def without_repeats(documents: DataFrame, length: int = 100, hot: int = HOT) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts
     earlier: in a document with a smaller ``doc_id``, or further up in the same.
@@ -191,7 +204,10 @@ def without_repeats(documents: DataFrame, length: int = 100, hot: int = HOT) ->
     as one document.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
-    parts = saved(repeats(texts, length, hot).groupBy("row")
+    # Whatever a whole copy holds, the first one has too: only that one need be searched.
+    copies = saved(whole_copies(texts, length), "copies")
+    fresh = texts.join(copies, "row", "left_anti")
+    parts = saved(repeats(fresh, length, hot).union(copies).groupBy("row")
                   .agg(F.collect_set(F.struct("start", "end")).alias("parts")), "repeats")
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
