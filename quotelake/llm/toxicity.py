@@ -102,11 +102,11 @@ def noisy_or_fit(rows: Iterable[tuple[str, int]], totals: dict[int, int], n_word
     place = np.full(len(ids), -1)
     place[chosen] = np.arange(len(chosen))
 
-    # Sentences without a chosen word all have the bias alone, so they only count.
+    # As in scoring, sentences without a chosen word are left out; a text of none but those has the bias.
     kept = place[words] >= 0
     active, of_sentence = np.unique(sentences[kept], return_inverse=True)
     of_word, of_doc = place[words[kept]], doc_of[active]
-    plain = np.bincount(doc_of, minlength=len(y)) - np.bincount(of_doc, minlength=len(y))
+    plain = np.bincount(of_doc, minlength=len(y)) == 0
     weight = np.where(y == 1, totals[1] / n[1], totals.get(0, 0) / n[0])
     weight /= weight.sum()
     theta = np.zeros(len(chosen) + 1)
