@@ -130,7 +130,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
             yield pd.DataFrame({"query_id": np.repeat(query_ids, k)[real], "id": best.ids.ravel()[real],
                                 "score": best.scores.ravel()[real]})
 
-        found = found.union(same.select("id", "vector").mapInPandas(search, found.schema))
+        # Saved, so that the driver lets go of this block before it takes the next.
+        found = found.union(saved(same.select("id", "vector").mapInPandas(search, found.schema), "best"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
