@@ -7,7 +7,7 @@ per-coin windows then run over at most one row per calendar day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.columns import day_date
@@ -26,6 +26,11 @@ def fetch_order():
     return F.struct(F.col("fetched_at"), F.col("seq"))
 
 
+def whole(column: str) -> Column:
+    """A BIGINT column as a decimal, whose sums don't overflow."""
+    return F.col(column).cast("decimal(20,0)")
+
+
 def latest_quote_per_coin(staging: DataFrame) -> DataFrame:
     """The most recent valid quote of every normalized coin id."""
     latest = latest_per_coin_day(with_coin_id(valid_quotes(staging)), keys=("id",))
@@ -147,11 +152,11 @@ def market_dominance_per_day(staging: DataFrame) -> DataFrame:
 
     A coin-day's cap is that of its latest quote; the day total is a window
     sum over at most one row per coin, so a day never exceeds the number of
-    listed coins.
+    listed coins.  It is added up as a decimal, as it can exceed a BIGINT.
     """
     quotes = with_coin_id(valid_quotes(staging, ["market_cap"]))
     daily = latest_per_coin_day(quotes).select(DAY, "id", "market_cap")
-    total = F.sum("market_cap").over(Window.partitionBy(DAY))
+    total = F.sum(whole("market_cap")).over(Window.partitionBy(DAY)).cast("double")
     return daily.select(DAY, "id", "market_cap",
                         F.when(total != 0, F.col("market_cap") / total).alias("share"))
 

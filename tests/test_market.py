@@ -1,5 +1,7 @@
 """Market analytics against their reference SQL on the sf0.01 and odd tables."""
 
+from datetime import datetime
+
 import pytest
 
 from quotelake.operators import market
@@ -29,6 +31,22 @@ def test_matches_reference_sql(spark, tables_dir, job, reference):
     assert_same_rows(job(spark, tables_dir), duck(tables_dir), reference)
 
 
+@pytest.fixture
+def large_caps(spark, tmp_path):
+    """Made-up quotes: the caps of the first day add up to more than a BIGINT holds."""
+    rows = [(i, datetime(2025, 3, 1 + i // 4), f"2025030{1 + i // 4}", f"coin{i}", "c", "C", 1.0, cap, 2.0)
+            for i, cap in enumerate([2**62, 2**62, 2**62, 2**61, 5, 15])]
+    spark.createDataFrame(rows, "seq long, fetched_at timestamp, anomesdia string, id string, symbol string, name string,"
+                          " current_price double, market_cap long, total_volume double"
+                          ).coalesce(1).write.parquet(str(tmp_path / "staging_quotes.parquet"))
+    return str(tmp_path)
+
+
+def test_shares_of_a_day_whose_caps_exceed_a_bigint(spark, large_caps):
+    shares = {r["id"]: r["share"] for r in market.run_market_dominance_per_day(spark, large_caps).collect()}
+    assert shares == {"coin0": 2 / 7, "coin1": 2 / 7, "coin2": 2 / 7, "coin3": 1 / 7, "coin4": 0.25, "coin5": 0.75}
+
+
 def test_price_trend_matches_reference_sql(spark, tables_dir):
     # Least squares over day numbers near 20,000 loses a few digits in either engine.
     assert_same_rows(market.run_price_trend_per_coin(spark, tables_dir), duck(tables_dir),
