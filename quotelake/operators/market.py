@@ -162,11 +162,12 @@ def market_dominance_per_day(staging: DataFrame) -> DataFrame:
 
 
 def market_totals_per_day(staging: DataFrame) -> DataFrame:
-    """Coins, total market cap and total volume per day from latest coin-day quotes."""
+    """Coins, total market cap (a decimal, as it can exceed a BIGINT) and total
+    volume per day from latest coin-day quotes."""
     daily = latest_per_coin_day(with_coin_id(valid_quotes(staging)))
     return daily.groupBy(DAY).agg(
         F.count(F.lit(1)).alias("coins"),
-        F.sum("market_cap").alias("total_market_cap"),
+        F.sum(whole("market_cap")).alias("total_market_cap"),
         F.sum("total_volume").alias("total_volume"))
 
 
@@ -274,7 +275,9 @@ def run_market_dominance_per_day(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def run_market_totals_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
-    return market_totals_per_day(read_table(spark, base_dir, "staging_quotes"))
+    """The totals with the market cap as a BIGINT: null on days when it doesn't fit one."""
+    totals = market_totals_per_day(read_table(spark, base_dir, "staging_quotes"))
+    return totals.withColumn("total_market_cap", F.col("total_market_cap").try_cast("long"))
 
 
 def run_intraday_price_stats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -146,7 +146,7 @@ WITH latest AS (
   FROM staging_quotes
   WHERE id IS NOT NULL AND name IS NOT NULL AND symbol IS NOT NULL AND current_price IS NOT NULL
 )
-SELECT anomesdia, count(*) AS coins, sum(market_cap)::BIGINT AS total_market_cap,
+SELECT anomesdia, count(*) AS coins, TRY_CAST(sum(market_cap) AS BIGINT) AS total_market_cap,
        sum(total_volume) AS total_volume
 FROM latest WHERE rn = 1 GROUP BY anomesdia
 """

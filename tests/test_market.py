@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import duckdb
 import pytest
 
 from quotelake.operators import market
@@ -47,6 +48,14 @@ def test_shares_of_a_day_whose_caps_exceed_a_bigint(spark, large_caps):
     assert shares == {"coin0": 2 / 7, "coin1": 2 / 7, "coin2": 2 / 7, "coin3": 1 / 7, "coin4": 0.25, "coin5": 0.75}
 
 
+def test_totals_of_a_day_whose_caps_exceed_a_bigint(spark, large_caps):
+    assert_same_rows(market.run_market_totals_per_day(spark, large_caps),
+                     duckdb.connect(), sql.MARKET_TOTALS_PER_DAY_SQL.replace(
+                         "staging_quotes", f"'{large_caps}/staging_quotes.parquet/*.parquet'"))
+    exact = market.market_totals_per_day(spark.read.parquet(f"{large_caps}/staging_quotes.parquet"))
+    assert {r["total_market_cap"] for r in exact.collect()} == {7 * 2**61, 20}
+
+
 def test_price_trend_matches_reference_sql(spark, tables_dir):
     # Least squares over day numbers near 20,000 loses a few digits in either engine.
     assert_same_rows(market.run_price_trend_per_coin(spark, tables_dir), duck(tables_dir),
