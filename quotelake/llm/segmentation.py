@@ -12,6 +12,7 @@ import os
 import re
 from array import array
 from bisect import bisect_left, insort
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import nsmallest
 from itertools import count
@@ -32,6 +33,8 @@ from quotelake.llm.common import read
 CHUNK = re.compile(r" *[^ ]+| +")
 #: Chunks whose segmentation a task remembers in either of two generations.
 REMEMBERED = 100_000
+#: Documents whose ids go out in one batch.
+ROWS = 500
 FIRST = itemgetter(0)
 
 
@@ -97,20 +100,13 @@ class Pieces:
             spelled += [piece] if piece is not None else [self.bytes[b] for b in text[end - 1].encode("utf-8", "surrogatepass")]
         return spelled, best[-1], runner_up
 
-    def n_best(self, text: str, n: int, spell_last: bool = True) -> list[tuple[float, list[int]]]:
-        """The ``n`` best segmentations of ``text``, best first, as (score, ids).
-
-        Without ``spell_last`` the ``n``-th comes with its score alone: that is
-        known before its pieces are, as the forward scores are exact.
-        """
+    def n_best(self, text: str, n: int) -> list[tuple[float, list[int]]]:
+        """The ``n`` best segmentations of ``text``, best first, as (score, ids)."""
         edges, best, via = self.forward(text)
         found, waiting = [], [(-best[-1], 0, len(text), 0.0, None)]
         while waiting and len(found) < n:
-            loss, _, at, tail, chain = waiting.pop(0)
+            _, _, at, tail, chain = waiting.pop(0)
             more = n - len(found) - 1  # no more states than that can still be needed
-            if found and not (more or spell_last):
-                found.append((-loss, []))
-                break
             del waiting[more:]
             worst = waiting[-1][0] if more and len(waiting) == more else inf
             while at:  # follow the best edge back, leave the others waiting
@@ -139,16 +135,17 @@ class Pieces:
 
 class Encoder(dict):
     """Encodes whole texts, remembering the segmentation of recent chunks as
-    (ids in bytes, best score, loss of the runner-up, losses of the ``n`` best)."""
+    (ids in bytes, best score, loss of the runner-up)."""
 
     def __init__(self, pieces: Pieces, n: int) -> None:
         self.pieces, self.n, self.older = pieces, n, {}
         self.lost: set[str] = set()  # chunks that some segmentation doesn't give back
         self.spelled = lru_cache(REMEMBERED)(self.spell)
 
-    def spell(self, chunk: str) -> list[bytes]:
-        """Ids of the ``n`` best segmentations of a chunk."""
-        return [self.packed(chunk, ids) for _, ids in self.pieces.n_best(chunk, self.n)]
+    def spell(self, chunk: str, n: int) -> list[tuple[float, bytes]]:
+        """Losses against the best and ids of the ``n`` best segmentations of a chunk."""
+        found = self.pieces.n_best(chunk, n)
+        return [(found[0][0] - score, self.packed(chunk, ids)) for score, ids in found]
 
     def packed(self, chunk: str, ids: list[int]) -> bytes:
         """Ids in bytes, after a check that they spell the chunk.  A text is restored
@@ -161,16 +158,11 @@ class Encoder(dict):
         """Whether all segmentations of an encoded text spell it."""
         return not self.lost or self.lost.isdisjoint(CHUNK.findall(" " + text))
 
-    def __missing__(self, chunk: str) -> tuple[bytes, float, float, tuple[float, ...]]:
+    def __missing__(self, chunk: str) -> tuple[bytes, float, float]:
         entry = self.older.get(chunk)
         if entry is None:
-            if self.n == 2:
-                ids, score, runner_up = self.pieces.best_two(chunk)
-                losses = (0.0, score - runner_up) if runner_up > -inf else (0.0,)
-            else:
-                options = self.pieces.n_best(chunk, self.n, spell_last=False)
-                (score, ids), losses = options[0], tuple(options[0][0] - score for score, _ in options)
-            entry = (self.packed(chunk, ids), score, (losses + (inf,))[1], losses)
+            ids, score, runner_up = self.pieces.best_two(chunk)
+            entry = (self.packed(chunk, ids), score, score - runner_up)
         if len(self) >= REMEMBERED:
             self.older = dict(self)
             self.clear()
@@ -182,37 +174,35 @@ class Encoder(dict):
 
         A space is put in front, as in training.  Chunks are segmented apart, and
         the ``n`` best segmentations of the text differ from its best one only in
-        the ``n - 1`` chunks whose runner-up loses least.  Only those are spelled anew.
+        the ``n - 1`` chunks whose runner-up loses least.  Only those are searched
+        further, each one less deep than the one before, whose runner-up comes first.
         """
         chunks = CHUNK.findall(" " + text)
         entries = [self[chunk] for chunk in chunks]
         total, options = sum(map(itemgetter(1), entries)), [(0.0, ())]
         runners_up = list(map(itemgetter(2), entries))
-        for place in nsmallest(self.n - 1, range(len(entries)), key=runners_up.__getitem__):
-            options = nsmallest(self.n, ((a + b, (*changed, (place, rank)) if rank else changed)
-                                         for a, changed in options for rank, b in enumerate(entries[place][3])))
+        for before, place in enumerate(nsmallest(self.n - 1, range(len(entries)), key=runners_up.__getitem__)):
+            ranks = self.spelled(chunks[place], self.n - before)
+            options = nsmallest(self.n, ((a + b, (*changed, (place, ids)) if rank else changed)
+                                         for a, changed in options for rank, (b, ids) in enumerate(ranks)))
         parts, found = list(map(itemgetter(0), entries)), []
         for _, changed in options:
             other = parts.copy() if changed else parts
-            for place, rank in changed:
-                other[place] = self.spelled(chunks[place])[rank]
+            for place, ids in changed:
+                other[place] = ids
             found.append(np.frombuffer(b"".join(other), np.int32))
         return found, [total - loss for loss, _ in options]
 
 
-def encoded(text: Column, model: bytes, n: int = 2) -> Column:
-    """Encode a text column with a SentencePiece model given as its file's bytes:
-    ``struct<ids: array<int>, scores: array<double>, restored: boolean,
-    others: array<array<int>>>``.
+#: Columns that ``encoder`` makes of a text.
+ENCODED = "ids array<int>, scores array<double>, restored boolean, others array<array<int>>"
 
-    ``scores`` are those of the ``n`` best segmentations (fewer if there are
-    fewer), ``ids`` spell the best one and ``others`` the rest in the same order.
-    ``restored`` tells whether decoding each of them gives the text back.  A null
-    text is encoded as an empty one, which is a single space piece.
-    """
+
+def encoder(model: bytes, n: int) -> Callable[[pa.Array], pa.StructArray]:
+    """A function that encodes an array of texts.  The model is loaded at its first call."""
     loaded: list[Encoder] = []
 
-    def of(texts: pa.Array) -> pa.Array:
+    def of(texts: pa.Array) -> pa.StructArray:
         if not loaded:
             loaded.append(Encoder(Pieces(model), n))
         # All ids of a batch go to one buffer, which Arrow takes as it is.
@@ -234,7 +224,7 @@ def encoded(text: Column, model: bytes, n: int = 2) -> Column:
         return pa.StructArray.from_arrays([lists, pa.array(scores, pa.list_(pa.float64())), pa.array(same, pa.bool_()), more],
                                           ["ids", "scores", "restored", "others"])
 
-    return F.arrow_udf(of, "ids array<int>, scores array<double>, restored boolean, others array<array<int>>")(text)
+    return of
 
 
 def decoded(ids: Column, model: bytes) -> Column:
@@ -256,12 +246,29 @@ def model_bytes(path: str | None = None) -> bytes:
 
 
 def encode_documents(documents: DataFrame, model: bytes, n: int = 2) -> DataFrame:
-    """``doc_id``, piece ``ids``, their number, the ``n`` best scores, the
-    round-trip check and the ids of the ``others`` of the ``n`` best of every document."""
-    return documents.select("doc_id", encoded(F.col("text"), model, n).alias("e")).select(
-        "doc_id", F.size("e.ids").alias("n_pieces"), "e.scores", "e.restored", "e.ids", "e.others")
+    """Encode the ``text`` of every document with a SentencePiece model given as
+    its file's bytes.
+
+    Returns ``doc_id``, piece ``ids`` of the best segmentation, their number
+    ``n_pieces``, the ``scores`` of the ``n`` best (fewer if there are fewer), the
+    ids of the ``others`` in the same order, and ``restored``: whether decoding each
+    of them gives the text back.  A null text is encoded as an empty one, which is a
+    single space piece.
+    """
+    encode = encoder(model, n)
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):  # ids of many segmentations take much memory
+                part = batch.slice(start, ROWS)
+                yield pa.RecordBatch.from_arrays([part.column(0), *encode(part.column(1)).flatten()],
+                                                 ["doc_id", "ids", "scores", "restored", "others"])
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(of, f"doc_id {kind}, {ENCODED}").select(
+        "doc_id", F.size("ids").alias("n_pieces"), "scores", "restored", "ids", "others")
 
 
 def run_document_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode every document, with ids and scores of its two best segmentations."""
-    return encode_documents(read(spark, folder, "documents"), model_bytes())
+    """Encode every document, with ids and scores of its ten best segmentations."""
+    return encode_documents(read(spark, folder, "documents"), model_bytes(), n=10)
