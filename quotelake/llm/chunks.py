@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotelake.llm.common import dealt, read, saved
+from quotelake.llm.common import dealt, discard, read, saved
 
 #: One random 32-bit number per byte value.
 GEAR = np.random.default_rng(32).integers(0, 1 << 32, 256, dtype=np.uint32)
@@ -124,9 +124,13 @@ def repeated_passages(documents: DataFrame, least_bytes: int = 128) -> DataFrame
     without an id are left out, rows that share id and text count once.
     """
     every = saved(anchored(documents), "anchors")
+    # Most anchors occur once.  Digests alone tell which don't, and only those bring their places along.
+    known = every.groupBy("digest").count().where("count > 1").select("digest")
+    places = saved(every.join(dealt(known), "digest"), "places")
+    discard(every)
     at = F.struct("doc_id", "start")
-    known = every.groupBy("digest").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first != last")
-    repeats = every.join(dealt(known.drop("last")), "digest").where(at != F.col("first")).select(
+    first = places.groupBy("digest").agg(F.min(at).alias("first"))
+    repeats = places.join(dealt(first), "digest").where(at != F.col("first")).select(
         "doc_id", "start", (F.col("start") + SIZE).alias("end"), "first").distinct()
     anchor = F.struct("start", "first")
     found = runs(repeats).groupBy("doc_id", "run").agg(
