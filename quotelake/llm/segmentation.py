@@ -12,10 +12,10 @@ import os
 import re
 from array import array
 from bisect import bisect_left, insort
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from heapq import nsmallest
-from itertools import count
+from itertools import accumulate, count
 from math import inf
 from operator import itemgetter
 
@@ -29,15 +29,33 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.common import read
 
-#: No piece has a space after another character, so texts part before spaces.
-CHUNK = re.compile(r" *[^ ]+| +")
-#: Chunks whose segmentation a task remembers in either of two generations.
-REMEMBERED = 100_000
+#: Chunks whose segmentation a worker remembers in either of two generations.
+REMEMBERED = 250_000
+#: Characters of the longest chunk that is remembered.
+LONGEST = 100
+#: Chunks whose ``n`` best segmentations a worker remembers.
+SPELLED = 20_000
 #: Documents whose ids go out in one batch.
 ROWS = 500
 FIRST = itemgetter(0)
 
 
+def chunk_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Parts a text where no piece can lie across.
+
+    No piece has a space after another character, so texts part before spaces.  They
+    also part around the largest set of characters that pieces join, directly or
+    through others: mostly the letters, so a word is one chunk whatever follows it.
+    """
+    groups: list[set[str]] = []
+    for piece in sorted(pieces, key=len, reverse=True):
+        joined = set(piece) - {" "}
+        apart = [group for group in groups if group.isdisjoint(joined)]
+        groups = [*apart, joined.union(*(group for group in groups if not group.isdisjoint(joined)))]
+    letters = re.escape("".join(sorted(max(groups, key=len))))
+    return re.compile(f" *[{letters}]+| *[^ {letters}]+| +")
+
+
 class Pieces:
     """A vocabulary with scores.
 
@@ -56,17 +74,23 @@ class Pieces:
         self.pieces.make_automaton()
         self.bytes = {int(sp.id_to_piece(i)[3:5], 16): i for i in every if sp.is_byte(i)}
         self.spelled = {i: text[i].encode() for i in plain} | {i: bytes([b]) for b, i in self.bytes.items()}
+        self.chunks = chunk_pattern(text.values()).findall
         self.order = count()  # breaks ties between waiting states
         self.single = {text[i] for i in plain if len(text[i]) == 1}
         self.unknown = min(sp.get_score(i) for i in plain if len(text[i]) == 1) - 10.0
 
-    def forward(self, text: str) -> tuple[list, list[float], list]:
-        """The lattice's edges in the order of their ends, and for every position
-        the best score up to it and the edge that reaches it."""
+    def edges(self, text: str) -> list:
+        """The lattice's edges as (last place, (size, score, piece)), in the order of their ends."""
         edges = list(self.pieces.iter(text))
         if not self.single.issuperset(text):
             edges += [(i, (1, self.unknown, None)) for i, c in enumerate(text) if c not in self.single]
             edges.sort(key=FIRST)
+        return edges
+
+    def forward(self, text: str) -> tuple[list, list[float], list]:
+        """The lattice's edges, and for every position the best score up to it and
+        the edge that reaches it."""
+        edges = self.edges(text)
         best, via = [-inf] * (len(text) + 1), [None] * (len(text) + 1)
         best[0] = 0.0
         for last, edge in edges:
@@ -78,27 +102,30 @@ class Pieces:
     def best_two(self, text: str) -> tuple[list[int], float, float]:
         """Ids and score of the best segmentation, and the score of the next one.
 
-        The same search for ``n`` of 2: of all states that leave the best path, the
-        one with the highest total is the next to be finished, so one step back
-        through the lattice is enough.
+        The forward pass alone is enough if it keeps the two best scores up to every
+        position.  They stand at the place before it, those of the start at -1.
         """
-        edges, best, via = self.forward(text)
-        at, tail, runner_up, ids = len(text), 0.0, -inf, []
-        taken = via[at]
-        for last, edge in reversed(edges):
-            while last + 1 < at:  # all edges that end here have been seen
-                ids.append((taken[2], at))
-                at -= taken[0]
-                tail += taken[1]
-                taken = via[at]
-            if last + 1 == at and edge is not taken and (total := best[at - edge[0]] + edge[1] + tail) > runner_up:
-                runner_up = total
-        if at:
-            ids.append((taken[2], at))
-        spelled = []
-        for piece, end in reversed(ids):
-            spelled += [piece] if piece is not None else [self.bytes[b] for b in text[end - 1].encode("utf-8", "surrogatepass")]
-        return spelled, best[-1], runner_up
+        best, second, via = [-inf] * (len(text) + 1), [-inf] * (len(text) + 1), [None] * len(text)
+        best[-1] = 0.0
+        for last, edge in self.edges(text):
+            size, score, _ = edge
+            total = best[last - size] + score
+            if total > (reached := best[last]):
+                other = second[last - size] + score
+                second[last] = other if other > reached else reached
+                best[last], via[last] = total, edge
+            elif total > second[last]:
+                second[last] = total
+        at, ids = len(text) - 1, []
+        while at >= 0:
+            size, _, piece = via[at]
+            if piece is None:
+                ids += [self.bytes[b] for b in reversed(text[at].encode("utf-8", "surrogatepass"))]
+            else:
+                ids.append(piece)
+            at -= size
+        ids.reverse()
+        return ids, best[len(text) - 1], second[len(text) - 1]
 
     def n_best(self, text: str, n: int) -> list[tuple[float, list[int]]]:
         """The ``n`` best segmentations of ``text``, best first, as (score, ids)."""
@@ -140,7 +167,7 @@ class Encoder(dict):
     def __init__(self, pieces: Pieces, n: int) -> None:
         self.pieces, self.n, self.older = pieces, n, {}
         self.lost: set[str] = set()  # chunks that some segmentation doesn't give back
-        self.spelled = lru_cache(REMEMBERED)(self.spell)
+        self.spelled = lru_cache(SPELLED)(self.spell)
 
     def spell(self, chunk: str, n: int) -> list[tuple[float, bytes]]:
         """Losses against the best and ids of the ``n`` best segmentations of a chunk."""
@@ -156,13 +183,15 @@ class Encoder(dict):
 
     def restores(self, text: str) -> bool:
         """Whether all segmentations of an encoded text spell it."""
-        return not self.lost or self.lost.isdisjoint(CHUNK.findall(" " + text))
+        return not self.lost or self.lost.isdisjoint(self.pieces.chunks(" " + text))
 
     def __missing__(self, chunk: str) -> tuple[bytes, float, float]:
         entry = self.older.get(chunk)
         if entry is None:
             ids, score, runner_up = self.pieces.best_two(chunk)
             entry = (self.packed(chunk, ids), score, score - runner_up)
+        if len(chunk) > LONGEST:
+            return entry
         if len(self) >= REMEMBERED:
             self.older = dict(self)
             self.clear()
@@ -177,40 +206,49 @@ class Encoder(dict):
         the ``n - 1`` chunks whose runner-up loses least.  Only those are searched
         further, each one less deep than the one before, whose runner-up comes first.
         """
-        chunks = CHUNK.findall(" " + text)
-        entries = [self[chunk] for chunk in chunks]
-        total, options = sum(map(itemgetter(1), entries)), [(0.0, ())]
-        runners_up = list(map(itemgetter(2), entries))
-        for before, place in enumerate(nsmallest(self.n - 1, range(len(entries)), key=runners_up.__getitem__)):
+        chunks = self.pieces.chunks(" " + text)
+        parts, scores, losses = zip(*[self[chunk] for chunk in chunks])
+        options = [(0.0, ())]
+        for before, place in enumerate(nsmallest(self.n - 1, range(len(parts)), key=losses.__getitem__)):
+            if len(options) == self.n and losses[place] > options[-1][0]:
+                break  # any change here or further on loses more than those found
             ranks = self.spelled(chunks[place], self.n - before)
-            options = nsmallest(self.n, ((a + b, (*changed, (place, ids)) if rank else changed)
-                                         for a, changed in options for rank, (b, ids) in enumerate(ranks)))
-        parts, found = list(map(itemgetter(0), entries)), []
+            totals = sorted([a + b for a, _ in options for b, _ in ranks])
+            most = totals[min(self.n, len(totals)) - 1]
+            options = sorted([(a + b, (*changed, (place, ids)) if rank else changed)
+                              for a, changed in options for rank, (b, ids) in enumerate(ranks) if a + b <= most])[:self.n]
+        best, total = b"".join(parts), sum(scores)
+        ends, found = list(accumulate(map(len, parts))), []
         for _, changed in options:
-            other = parts.copy() if changed else parts
-            for place, ids in changed:
-                other[place] = ids
-            found.append(np.frombuffer(b"".join(other), np.int32))
+            pieces, at = [], 0
+            for place, ids in sorted(changed):
+                pieces += [best[at:ends[place] - len(parts[place])], ids]
+                at = ends[place]
+            found.append(np.frombuffer(b"".join([*pieces, best[at:]]), np.int32))
         return found, [total - loss for loss, _ in options]
 
 
+@lru_cache(1)
+def worker_encoder(model: bytes, n: int) -> Encoder:
+    """The encoder of a worker process, so that its tasks share what it remembers."""
+    return Encoder(Pieces(model), n)
+
+
 #: Columns that ``encoder`` makes of a text.
 ENCODED = "ids array<int>, scores array<double>, restored boolean, others array<array<int>>"
 
 
 def encoder(model: bytes, n: int) -> Callable[[pa.Array], pa.StructArray]:
-    """A function that encodes an array of texts.  The model is loaded at its first call."""
-    loaded: list[Encoder] = []
+    """A function that encodes an array of texts.  The model is loaded at a worker's first call."""
 
     def of(texts: pa.Array) -> pa.StructArray:
-        if not loaded:
-            loaded.append(Encoder(Pieces(model), n))
+        encoder = worker_encoder(model, n)
         # All ids of a batch go to one buffer, which Arrow takes as it is.
         ids, ends, scores, same = array("i"), array("i", [0]), [], []
         others, other_ends, groups = array("i"), array("i", [0]), array("i", [0])
         for value in texts:
             text = value.as_py() or ""
-            found, best = loaded[0].encode(text)
+            found, best = encoder.encode(text)
             ids.frombytes(found[0].tobytes())
             ends.append(len(ids))
             for other in found[1:]:
@@ -218,7 +256,7 @@ def encoder(model: bytes, n: int) -> Callable[[pa.Array], pa.StructArray]:
                 other_ends.append(len(others))
             groups.append(len(other_ends) - 1)
             scores.append(best)
-            same.append(loaded[0].restores(text))
+            same.append(encoder.restores(text))
         lists = pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
         more = pa.ListArray.from_arrays(np.asarray(groups), pa.ListArray.from_arrays(np.asarray(other_ends), np.asarray(others)))
         return pa.StructArray.from_arrays([lists, pa.array(scores, pa.list_(pa.float64())), pa.array(same, pa.bool_()), more],
