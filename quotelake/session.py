stream_gold_upsert: write each day's gold rows together

Symptom: Most of the CPU time of the streamed gold upsert went into writing and reading back thousands of tiny files.
Evidence: Over 117,483 streamed quotes of 200 days, 12 write tasks made a file for each of their days, 2,400 files of about 25 rows. Spark turns adaptive execution off in the session of a stateful stream and then ignores the rebalance by day that every layer write asks for.
Fix: Adaptive execution is on again while a batch's gold rows are written, so a day's rows meet in one file and a very large day is still split.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3024 -> 445 s, shuffle 0.04 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.09 GB, longest task 32 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2854 -> 567 s, shuffle 0.24 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.53 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 2477 -> 419 s, shuffle 0.05 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.10 GB, longest task 21 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +39,17 @@ def build_session(app_name: str = "quotelake", master: str | None = None,
     return builder.getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Within the block, the session's setting ``key`` is ``value``."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job output.
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.plans.flow import merge_into_bronze, scan_store
 from quotelake.plans.layers import to_bronze
 from quotelake.plans.storage import APPEND, write_layer
+from quotelake.session import setting
 from quotelake.sources.tables import DAY
 
 
@@ -40,7 +41,10 @@ def replace_by_key(spark: SparkSession, batch: DataFrame, root: str, keys: Seque
         if current is not None:
             kept = current.join(batch.select(*keys), list(keys), "left_anti")
             merged = batch.unionByName(kept.select(*batch.columns))
-        write_layer(merged.checkpoint(), root)
+        # Spark turns adaptive execution off in the session of a stateful stream, and ignores
+        # the rebalance by day without it: every state partition would write a file for each day.
+        with setting(merged.sparkSession, "spark.sql.adaptive.enabled", "true"):
+            write_layer(merged.checkpoint(), root)
     finally:
         batch.unpersist()
 

@@ -39,3 +39,19 @@ def test_gold_stream_restart_counts_no_row_twice(spark, small_dir, tmp_path):
     want = to_gold(silver)
     cols = ["id", "name", "symbol", "anomesdia", "records_count"]
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+
+
+def test_gold_stream_writes_each_day_once(spark, tmp_path):
+    """A day's rows come from several state partitions and go to one file.  The
+    quotes are made up for the test; one has a null name and one comes twice."""
+    quote = "id string, name string, symbol string, anomesdia string, current_price double"
+    rows = [(f"coin{n}", f"Coin {n}", "c", f"202501{day:02d}", float(n)) for n in range(40) for day in range(10, 15)]
+    rows += [("coin0", None, "c", "20250110", 5.0), rows[0]]
+    landing, gold = str(tmp_path / "landing"), str(tmp_path / "gold")
+    spark.createDataFrame(rows, quote).write.parquet(landing)
+    jobs.drain(jobs.upsert_stream(jobs.gold_statistics(spark.readStream.schema(quote).parquet(landing)), gold,
+                                  ["id", "name", "symbol", "anomesdia"], str(tmp_path / "checkpoint")))
+    written = spark.read.parquet(gold)
+    assert len(written.inputFiles()) == 5
+    counts = {(r.id, r.name, r.anomesdia): r.records_count for r in written.collect()}
+    assert len(counts) == 201 and counts["coin0", "Coin 0", "20250110"] == 2 and counts["coin0", None, "20250110"] == 1
