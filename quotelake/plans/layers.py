@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotelake.functions.columns import CORE_FIELDS
 from quotelake.operators.aggregate import GOLD_COLUMNS, daily_price_stats
@@ -105,13 +106,13 @@ def publish_layer(spark: SparkSession, table: str, root: str, columns,
     """Define the external table over ``root`` and register its days.
 
     ``days`` are the days just written.  Without them, or when the table is new
-    to this catalog, the store is read and all its days are registered.
+    to this catalog, the store's other days are registered too, and only those are read.
     """
     created = catalog.publish_table(spark, table, root, columns, database_root)
+    partitions = [(d, f"{root.rstrip('/')}/{DAY}={d}") for d in days or []]
     if days is None or created:
-        partitions = catalog.layer_partitions(scan_layer(spark, root), root)
-    else:
-        partitions = [(d, f"{root.rstrip('/')}/{DAY}={d}") for d in days]
+        others = scan_layer(spark, root, T.StructType()).where(~F.col(DAY).isin(days or []))
+        partitions += [tuple(r) for r in catalog.layer_partitions(others, root).collect()]
     return catalog.register_partitions(spark, table, partitions)
 
 

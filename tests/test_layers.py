@@ -8,7 +8,7 @@ separately.
 import pytest
 
 from quotelake.operators import market_sql
-from quotelake.plans import flow, history, history_sql as sql, layers, publish
+from quotelake.plans import catalog, flow, history, history_sql as sql, layers, publish
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
@@ -123,3 +123,18 @@ def test_backfill_resumes_without_rewriting_finished_days(spark, small_dir, tmp_
     one_shot = layers.to_gold(layers.to_silver(layers.to_bronze(staging)))
     cols = ["id", "name", "symbol", "anomesdia", "records_count"]
     assert sorted(gold.select(*cols).collect()) == sorted(one_shot.select(*cols).collect())
+
+
+def test_a_new_table_gets_all_days_without_reading_the_written_ones(spark, tmp_path):
+    """The quotes are made up for the test, and so is the damaged file of the day just
+    written, which can't be read.  A null day and a day without rows are not registered."""
+    root = tmp_path / "silver"
+    quote = "id string, name string, symbol string, current_price double, anomesdia string"
+    quotes = spark.createDataFrame([("a", "A", "a", 1.0, day) for day in ("20250101", "00250102", None)], quote)
+    quotes.write.partitionBy("anomesdia").parquet(str(root))
+    quotes.limit(0).drop("anomesdia").write.parquet(str(root / "anomesdia=20250103"))
+    (root / "anomesdia=20250104").mkdir()
+    (root / "anomesdia=20250104" / "part-0.parquet").write_text("damaged")
+    spark.sql(f"DROP TABLE IF EXISTS {catalog.SILVER_TABLE}")
+    layers.publish_layer(spark, catalog.SILVER_TABLE, str(root), catalog.SILVER_COLUMNS, days=["20250104"])
+    assert catalog.registered_days(spark, catalog.SILVER_TABLE) == ["00250102", "20250101", "20250104"]
